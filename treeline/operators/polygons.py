@@ -15,15 +15,15 @@ and joins never need a de-duplicating shuffle.
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treeline.functions.codes import patched_iso
+from treeline.operators.shipping import ship_module
+
+ship_module(__name__)
 
 EDGE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")])
 PIECE_SCHEMA = T.StructType([
@@ -307,9 +307,6 @@ def subdivide_polygons(shapes: DataFrame, max_vertices: int = MAX_VERTICES) -> D
     Pieces of one shape cover exactly its region, without overlap, so their
     areas add up to the shape's area.
     """
-    # Ship this module's helpers with the task itself, so executors need no
-    # installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     edges = shape_edges(with_shape_id(shapes))
     n = max(1, min(64, edges.sparkSession.sparkContext.defaultParallelism))
     return edges.repartition(n, "shape_id").mapInPandas(_subdivide_batches(max_vertices), PIECE_SCHEMA)

@@ -147,7 +147,11 @@ def pixel_class_counts(scanlines: DataFrame) -> DataFrame:
     """
     classes = ["forest", "open", "water", "fill", "nodata", "nan"]
     rows = tree_cover_scanlines(scanlines)
-    counts = [F.size(F.filter("values", lambda v, c=c: pixel_class(v) == c)).alias(c) for c in classes]
+
+    def of_class(c):
+        return lambda v: pixel_class(v) == F.lit(c)
+
+    counts = [F.size(F.filter("values", of_class(c))).alias(c) for c in classes]
     per_row = rows.select("year", *counts)
     per_year = per_row.groupBy("year").agg(*[F.sum(c).alias(c) for c in classes])
     stacked = per_year.select(
@@ -157,3 +161,70 @@ def pixel_class_counts(scanlines: DataFrame) -> DataFrame:
     return stacked.where(F.col("kv.pixels") > 0).select(
         "year", F.col("kv.class").alias("class"), F.col("kv.pixels").cast("long").alias("pixels"),
         (F.col("kv.pixels") / F.col("total")).alias("share"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view per input table) stating the same
+# results by a different method: pixels unnested to rows and runs found as
+# gaps-and-islands with a window. Used by the tests as an oracle.
+# ---------------------------------------------------------------------------
+
+TREE_COVER_PIXELS_CTE = """
+lines AS (
+  SELECT row_number() OVER () AS line_id, year, granule_id, "row", gt, "values"
+  FROM tile_rows WHERE band = 'Percent_Tree_Cover'
+),
+pixels AS (
+  SELECT line_id, year, granule_id, "row", gt, "values", len("values") AS n,
+         unnest(range(len("values"))) AS i
+  FROM lines
+),
+classified AS (
+  SELECT *, "values"[i + 1] AS v,
+         coalesce("values"[i + 1] >= 30 AND "values"[i + 1] <> 200 AND NOT isnan("values"[i + 1]), false) AS forest
+  FROM pixels
+),
+islands AS (
+  SELECT line_id, year, granule_id, "row", gt, "values", n, i,
+         i - row_number() OVER (PARTITION BY line_id ORDER BY i) AS grp
+  FROM classified WHERE forest
+),
+runs AS (
+  SELECT year, granule_id, "row", any_value(gt) AS gt, any_value("values") AS "values", any_value(n) AS n,
+         CAST(min(i) AS INTEGER) AS col_start, CAST(max(i) + 1 AS INTEGER) AS col_end
+  FROM islands GROUP BY line_id, year, granule_id, "row", grp
+),
+boxes AS (
+  SELECT year, granule_id, "row", col_start, col_end,
+         gt.x0 + col_start * gt.dx AS xmin,
+         least(gt.y0 + "row" * gt.dy, gt.y0 + ("row" + 1) * gt.dy) AS ymin,
+         gt.x0 + col_end * gt.dx AS xmax,
+         greatest(gt.y0 + "row" * gt.dy, gt.y0 + ("row" + 1) * gt.dy) AS ymax,
+         CASE WHEN col_end < n THEN "values"[col_end + 1] ELSE "values"[col_end] END AS tree_cover
+  FROM runs
+)"""
+
+FOREST_MASK_SQL = """
+SELECT year, granule_id, "row",
+       list_transform("values", lambda v: coalesce(v >= 30 AND v <> 200 AND NOT isnan(v), false)) AS mask
+FROM tile_rows WHERE band = 'Percent_Tree_Cover'
+"""
+
+FOREST_RUNS_SQL = "WITH" + TREE_COVER_PIXELS_CTE + """
+SELECT year, granule_id, "row", col_start, col_end, tree_cover FROM boxes
+"""
+
+FOREST_BOXES_SQL = "WITH" + TREE_COVER_PIXELS_CTE + """
+SELECT year, granule_id, "row", col_start, col_end, xmin, ymin, xmax, ymax, tree_cover FROM boxes
+"""
+
+PIXEL_CLASS_COUNTS_SQL = "WITH" + TREE_COVER_PIXELS_CTE + """,
+labelled AS (
+  SELECT year, CASE WHEN v IS NULL OR isnan(v) THEN 'nan' WHEN v = 200 THEN 'water' WHEN v = 253 THEN 'fill'
+                    WHEN v = -200 THEN 'nodata' WHEN v >= 30 THEN 'forest' ELSE 'open' END AS class
+  FROM classified
+)
+SELECT year, class, CAST(count(*) AS BIGINT) AS pixels,
+       count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM labelled GROUP BY year, class
+"""

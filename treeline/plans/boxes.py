@@ -83,3 +83,24 @@ def ingest_forest_boxes(spark: SparkSession, scanlines: DataFrame, box_path: str
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     lines.write.mode("append").parquet(done_path)
     return spark.read.parquet(box_path).select(*BOX_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the oracle tests; see treeline.operators.raster.
+GRANULE_STATS_SQL = "WITH" + raster.TREE_COVER_PIXELS_CTE + """,
+per_granule AS (
+  SELECT year, granule_id, CAST(sum(len("values")) AS BIGINT) AS pixels,
+         CAST(sum(len(list_filter("values", lambda v: coalesce(v >= 30 AND v <> 200 AND NOT isnan(v), false)))) AS BIGINT)
+           AS forest_pixels
+  FROM tile_rows WHERE band = 'Percent_Tree_Cover' GROUP BY year, granule_id
+),
+box_counts AS (SELECT year, granule_id, count(*) AS n FROM boxes GROUP BY year, granule_id)
+SELECT p.year, p.granule_id, p.pixels, p.forest_pixels, CAST(coalesce(b.n, 0) AS BIGINT) AS boxes
+FROM per_granule p LEFT JOIN box_counts b ON p.year = b.year AND p.granule_id = b.granule_id
+"""
+
+RESUME_BOX_INGEST_SQL = "WITH" + raster.TREE_COVER_PIXELS_CTE + """
+SELECT b.year, b.granule_id, b."row", b.col_start, b.col_end, b.xmin, b.ymin, b.xmax, b.ymax, b.tree_cover
+FROM boxes b
+WHERE NOT EXISTS (SELECT 1 FROM granule_log l WHERE l.stage = 'boxes' AND l.status = 'done'
+                  AND l.year = b.year AND l.granule_id = b.granule_id)
+"""

@@ -84,8 +84,8 @@ def piece_box_pairs(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE
     kept = kept.where(polygons.box_meets_piece(F.col("xmin"), F.col("ymin"), F.col("xmax"),
                                                F.col("ymax"), F.col("edges")))
     area = clipped_area_sqkm(F.col("edges"), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
-    return kept.drop("cell_x", "cell_y", "edges", "cuts", "p_xmin", "p_ymin", "p_xmax", "p_ymax") \
-               .withColumn("area_sqkm", area)
+    return kept.withColumn("area_sqkm", area) \
+               .drop("cell_x", "cell_y", "edges", "cuts", "p_xmin", "p_ymin", "p_xmax", "p_ymax")
 
 
 def join_polygons_boxes(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE_CELL_DEG) -> DataFrame:
