@@ -28,7 +28,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine: give the session a scratch checkpoint folder
     # only when the configuration does not name one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="treeline-ckpt-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="treeline-ckpt-"))
     yield session
     session.stop()

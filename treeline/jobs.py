@@ -16,7 +16,11 @@ from treeline.operators import fire_rows, granules, raster, warp
 from treeline.plans import boxes as box_plans
 from treeline.plans import countries, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
+from treeline.plans import models
+from treeline.session import scratch_path
+from treeline.sources.sinks import read_back_csv, write_year_csv
 from treeline.sources.tables import read_table
+from treeline.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -311,3 +315,58 @@ def repeated_granules(spark, base_dir):
 
 def granule_footprints(spark, base_dir):
     return granules.granule_footprints(_t(spark, base_dir, "tile_rows"))
+
+
+# --- files and models ---------------------------------------------------------------------
+
+def export_flagged_fires(spark, base_dir):
+    """Write flagged fires as one CSV file per year below the checkpoint root, and read them back."""
+    out = scratch_path(spark, "flagged-fires")
+    flagged = _flagged(spark, base_dir)
+    write_year_csv(flagged, out)
+    return read_back_csv(spark, out, flagged.columns)
+
+
+def fire_confidence_model(spark, base_dir):
+    scored, _ = models.fire_confidence_model(_fires(spark, base_dir), scratch_path(spark, "confidence-model"))
+    return scored
+
+
+def fire_hotspot_kmeans(spark, base_dir):
+    return models.fire_hotspot_kmeans(_fires(spark, base_dir))
+
+
+# --- streams (each run gets fresh output and checkpoint folders) ---------------------------------
+
+def stream_fire_flags(spark, base_dir):
+    root = scratch_path(spark, "stream-fire-flags")
+    return streams.stream_fire_flags(spark, base_dir, _boxes(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
+
+
+def _daily_counts_run(spark, base_dir):
+    root = scratch_path(spark, "stream-daily-fires")
+    streams.run_daily_fire_counts(spark, base_dir, f"{root}/counts", f"{root}/late", f"{root}/checkpoint")
+    return root
+
+
+def stream_daily_fire_counts(spark, base_dir):
+    return streams.daily_fire_counts(spark, f"{_daily_counts_run(spark, base_dir)}/counts")
+
+
+def stream_late_fires(spark, base_dir):
+    return streams.late_fires(spark, f"{_daily_counts_run(spark, base_dir)}/late")
+
+
+def stream_granule_status(spark, base_dir):
+    root = scratch_path(spark, "stream-granule-status")
+    return streams.stream_granule_status(spark, base_dir, f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_dedupe_fires(spark, base_dir):
+    root = scratch_path(spark, "stream-dedupe-fires")
+    return streams.stream_dedupe_fires(spark, base_dir, f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_box_ingest(spark, base_dir):
+    root = scratch_path(spark, "stream-box-ingest")
+    return streams.stream_box_ingest(spark, base_dir, f"{root}/out", f"{root}/done", f"{root}/checkpoint")

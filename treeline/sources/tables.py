@@ -79,16 +79,32 @@ TABLE_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, balance: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 
     Filters and projections applied later are pushed into the Parquet scan.
+    With ``balance``, a scan that yields fewer splits than the cluster has
+    cores (a small table stored as one file and row group) is spread
+    round-robin over ``defaultParallelism`` partitions, so the CPU-heavy
+    per-row work after it uses every core. A large table already has more
+    splits than cores and is left exactly as scanned: no extra shuffle.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if balance:
+        df = balance_partitions(df)
+    return df
+
+
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin repartition only when the scan has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_fire_csv(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
