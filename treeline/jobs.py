@@ -16,7 +16,7 @@ from treeline.operators import fire_rows, granules, raster, warp
 from treeline.plans import boxes as box_plans
 from treeline.plans import countries, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
-from treeline.plans import models
+from treeline.plans import clusters, models
 from treeline.session import scratch_path
 from treeline.sources.sinks import read_back_csv, write_year_csv
 from treeline.sources.tables import read_table
@@ -370,3 +370,13 @@ def stream_dedupe_fires(spark, base_dir):
 def stream_box_ingest(spark, base_dir):
     root = scratch_path(spark, "stream-box-ingest")
     return streams.stream_box_ingest(spark, base_dir, f"{root}/out", f"{root}/done", f"{root}/checkpoint")
+
+
+# --- connected groups --------------------------------------------------------------------------
+
+def forest_patches(spark, base_dir):
+    return clusters.forest_patches(_boxes(spark, base_dir))
+
+
+def fire_clusters(spark, base_dir):
+    return clusters.fire_clusters(_fires(spark, base_dir))
