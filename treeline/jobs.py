@@ -35,9 +35,19 @@ def _fires(spark, base_dir):
     return _t(spark, base_dir, "fire_detections")
 
 
+_PIECES: dict = {}
+
+
 def _pieces(spark, base_dir):
-    # The outline table is small and fixed: cut it once per job and keep the pieces cached.
-    return countries.prepare_country_pieces(_t(spark, base_dir, "country_shapes")).cache()
+    """Outline pieces, cut once per session and folder and kept cached.
+
+    The outline table is small and fixed (it does not grow with the data),
+    so its pieces are computed once and reused by every job of the session.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _PIECES:
+        _PIECES[key] = countries.prepare_country_pieces(_t(spark, base_dir, "country_shapes")).cache()
+    return _PIECES[key]
 
 
 def _flagged(spark, base_dir):

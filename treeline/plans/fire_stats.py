@@ -124,11 +124,17 @@ def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float =
     each point looks in its 3x3 block of cells (which holds every box within
     r of it) and a minimum found within r is final. Points still unresolved
     go on to the next, coarser step, so dense forest is searched at fine
-    resolution and sparse areas at coarse resolution.
+    resolution and sparse areas at coarse resolution. The box table and the
+    unresolved points are checkpointed between steps, so no step recomputes
+    the ones before it.
     """
+    from treeline.session import checkpoint_root
+
+    checkpoint_root(fires.sparkSession)
     radii = [r for r in radii if r < max_deg] + [max_deg]
-    bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax")
-    todo = fire_point_keys(fires)
+    bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax").checkpoint()
+    todo = fire_point_keys(fires).checkpoint()
+    key = ["year", "index", "longitude", "latitude"]
     found = []
     x, y = F.col("longitude"), F.col("latitude")
     for r in radii:
@@ -136,12 +142,10 @@ def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float =
         pts = pts.withColumn("cell_x", F.explode(F.sequence(F.col("_cx") - 1, F.col("_cx") + 1))) \
                  .withColumn("cell_y", F.explode(F.sequence(F.col("_cy") - 1, F.col("_cy") + 1)))
         cand = pts.join(explode_extent(bx, r), ["year", "cell_x", "cell_y"])
-        best = cand.groupBy("year", "index", "longitude", "latitude", "copies").agg(
-            F.min(_box_distance(x, y)).alias("distance_deg"))
-        hit = best.where(F.col("distance_deg") <= r)
+        best = cand.groupBy(*key, "copies").agg(F.min(_box_distance(x, y)).alias("distance_deg"))
+        hit = best.where(F.col("distance_deg") <= r).checkpoint()
         found.append(hit)
-        todo = todo.join(hit.select("year", "index", "longitude", "latitude"),
-                         ["year", "index", "longitude", "latitude"], "left_anti")
+        todo = todo.join(hit.select(*key), key, "left_anti").checkpoint()
     resolved = found[0]
     for h in found[1:]:
         resolved = resolved.unionByName(h)
