@@ -55,7 +55,8 @@ def _gauss_mean(h, p: Column, q: Column) -> Column:
     return (h(mid - half * r) * (5.0 / 18.0) + h(mid) * (8.0 / 18.0) + h(mid + half * r) * (5.0 / 18.0))
 
 
-def clipped_area_sqkm(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+def clipped_area_sqkm(edges: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column,
+                      z_lo: Column | None = None, z_hi: Column | None = None) -> Column:
     """Area of (region bounded by ``edges``) intersected with a lon/lat box, km^2.
 
     ``edges`` is an array of ``struct<x1, y1, x2, y2>`` forming closed rings,
@@ -68,10 +69,12 @@ def clipped_area_sqkm(edges: Column, xmin: Column, ymin: Column, xmax: Column, y
     x-range clamped to the box. The mean of H along the edge splits into the
     part inside the box's latitude band (3-point Gauss-Legendre on a smooth
     function) and the part above it (constant ``H(ymax)``). The sum is exact
-    for the planar lon/lat region and needs no polygon clipping.
+    for the planar lon/lat region and needs no polygon clipping. ``z_lo`` and
+    ``z_hi`` may pass Z(ymin) and Z(ymax) already computed as columns, so
+    they are not re-evaluated for every edge.
     """
-    z_lo = z_of_lat(ymin)
-    z_hi = z_of_lat(ymax)
+    z_lo = z_of_lat(ymin) if z_lo is None else z_lo
+    z_hi = z_of_lat(ymax) if z_hi is None else z_hi
 
     def term(e):
         x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]

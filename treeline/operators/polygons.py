@@ -349,14 +349,8 @@ def piece_claims_point(px: Column, py: Column, edges: Column, cuts: Column) -> C
     return (on_boundary | _crossings_odd(px, py, edges)) & ~yielded
 
 
-def box_meets_piece(xmin: Column, ymin: Column, xmax: Column, ymax: Column, edges: Column) -> Column:
-    """Closed box and closed piece share at least one point.
-
-    Either an edge touches the box (bounding-box overlap, and the box corners
-    not all strictly on one side of the edge's line: exact, with cross
-    products and no division), or the box lies wholly inside the piece, which
-    a crossing test of one corner then settles.
-    """
+def box_touches_edges(xmin: Column, ymin: Column, xmax: Column, ymax: Column, edges: Column) -> Column:
+    """Some edge of the piece shares a point with the closed box (exact, cross products only)."""
     def edge_meets(e):
         x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
         overlap = ((F.greatest(x1, x2) >= xmin) & (F.least(x1, x2) <= xmax)
@@ -370,4 +364,20 @@ def box_meets_piece(xmin: Column, ymin: Column, xmax: Column, ymax: Column, edge
         all_neg = (s[0] < 0) & (s[1] < 0) & (s[2] < 0) & (s[3] < 0)
         return overlap & ~all_pos & ~all_neg
 
-    return F.exists(edges, edge_meets) | _crossings_odd(xmin, ymin, edges)
+    return F.exists(edges, edge_meets)
+
+
+def corner_inside(xmin: Column, ymin: Column, edges: Column) -> Column:
+    """The box's lower-left corner lies inside the piece by the crossing rule."""
+    return _crossings_odd(xmin, ymin, edges)
+
+
+def box_meets_piece(xmin: Column, ymin: Column, xmax: Column, ymax: Column, edges: Column) -> Column:
+    """Closed box and closed piece share at least one point.
+
+    Either an edge touches the box (bounding-box overlap, and the box corners
+    not all strictly on one side of the edge's line: exact, with cross
+    products and no division), or the box lies wholly inside the piece, which
+    a crossing test of one corner then settles.
+    """
+    return box_touches_edges(xmin, ymin, xmax, ymax, edges) | corner_inside(xmin, ymin, edges)

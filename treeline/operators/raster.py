@@ -48,21 +48,22 @@ def _indexes(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _runs_column(values: Column, threshold: float, exclude: tuple[float, ...]) -> Column:
-    """Array of ``struct<col_start, col_end>`` for the maximal forest runs of one row.
+def runs_of_mask(mask: Column) -> Column:
+    """Array of ``struct<col_start, col_end>`` for the maximal true runs of a boolean array.
 
-    A run starts at a forest pixel whose left neighbour is not forest and ends
-    after a forest pixel whose right neighbour is not forest; starts and ends
-    come out in the same order, so zipping them pairs each run.
+    A run starts at a true element whose left neighbour is not true and ends
+    after a true element whose right neighbour is not true; starts and ends
+    come out in the same order, so zipping them pairs each run. ``mask``
+    should be a column (not an expression), or it is rebuilt per element.
     """
-    n = F.size(values)
+    n = F.size(mask)
     idx = _indexes(n)
 
-    def forest_at(i):
-        return is_forest(F.get(values, i), threshold, exclude)
+    def at(i):
+        return F.coalesce(F.get(mask, i), F.lit(False))
 
-    starts = F.filter(idx, lambda i: forest_at(i) & ~forest_at(i - 1))
-    ends = F.transform(F.filter(idx, lambda i: forest_at(i) & ~forest_at(i + 1)), lambda i: i + 1)
+    starts = F.filter(idx, lambda i: at(i) & ~at(i - 1))
+    ends = F.transform(F.filter(idx, lambda i: at(i) & ~at(i + 1)), lambda i: i + 1)
     return F.arrays_zip(starts.alias("col_start"), ends.alias("col_end"))
 
 
@@ -73,12 +74,16 @@ def forest_runs(scanlines: DataFrame, threshold: float = FOREST_THRESHOLD,
     ``tree_cover`` is the pixel that closed the run: ``values[col_end]`` (the
     first non-forest pixel after it) or ``values[col_end - 1]`` when the run
     reaches the end of the row. Runs never join across rows or granules.
+
+    The forest mask is computed once per row in its own projection; the run
+    boundaries are then read off the mask, so each pixel is classified once.
     """
     rows = tree_cover_scanlines(scanlines)
     extra = ["gt"] if keep_gt else []
-    exploded = rows.select(
-        "year", "granule_id", "row", *extra, "values",
-        F.explode(_runs_column(F.col("values"), threshold, exclude)).alias("run"))
+    masked = rows.select("year", "granule_id", "row", *extra, "values",
+                         F.transform("values", lambda v: is_forest(v, threshold, exclude)).alias("_mask"))
+    exploded = masked.select("year", "granule_id", "row", *extra, "values",
+                             F.explode(runs_of_mask(F.col("_mask"))).alias("run"))
     n = F.size("values")
     end = F.col("run.col_end")
     closing = F.when(end < n, F.get(F.col("values"), end)).otherwise(F.get(F.col("values"), end - 1))

@@ -33,12 +33,13 @@ def granule_stats(scanlines: DataFrame) -> DataFrame:
     small aggregation, no join back to the box table.
     """
     lines = raster.tree_cover_scanlines(scanlines)
-    runs = raster._runs_column(F.col("values"), raster.FOREST_THRESHOLD, raster.NON_FOREST_CODES)
-    per_row = lines.select(
-        "year", "granule_id",
-        F.size("values").alias("pixels"),
-        F.size(F.filter("values", lambda v: raster.is_forest(v))).alias("forest_pixels"),
-        F.size(runs).alias("boxes"))
+    # The mask gets its own projection so that each pixel is classified once.
+    masked = lines.select("year", "granule_id", F.size("values").alias("pixels"),
+                          F.transform("values", lambda v: raster.is_forest(v)).alias("_mask"))
+    per_row = masked.select(
+        "year", "granule_id", "pixels",
+        F.size(F.filter("_mask", lambda m: m)).alias("forest_pixels"),
+        F.size(raster.runs_of_mask(F.col("_mask"))).alias("boxes"))
     return per_row.groupBy("year", "granule_id").agg(
         F.sum("pixels").cast("long").alias("pixels"),
         F.sum("forest_pixels").cast("long").alias("forest_pixels"),

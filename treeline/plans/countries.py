@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeline.functions.codes import drop_unassigned_iso, patched_iso
-from treeline.functions.geodesy import clipped_area_sqkm, geodesic_shape_area_sqkm
+from treeline.functions.geodesy import clipped_area_sqkm, geodesic_shape_area_sqkm, z_of_lat
 from treeline.operators import polygons
 from treeline.operators.spatial import cell_of, explode_extent, usable_point
 
@@ -81,11 +81,19 @@ def piece_box_pairs(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE
                  & (F.col("ymin") <= F.col("p_ymax")) & (F.col("p_ymin") <= F.col("ymax")))
     kept = joined.where(bbox_meet & (cell_of(ref_x, cell_deg) == F.col("cell_x"))
                         & (cell_of(ref_y, cell_deg) == F.col("cell_y")))
-    kept = kept.where(polygons.box_meets_piece(F.col("xmin"), F.col("ymin"), F.col("xmax"),
-                                               F.col("ymax"), F.col("edges")))
-    area = clipped_area_sqkm(F.col("edges"), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
+    # A box that touches none of the piece's edges is either wholly inside it
+    # (area = the box's own area, no edge integral needed) or wholly outside.
+    touches = polygons.box_touches_edges(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col("edges"))
+    kept = kept.withColumn("_touch", touches)
+    kept = kept.where(F.col("_touch") | polygons.corner_inside(F.col("xmin"), F.col("ymin"), F.col("edges")))
+    kept = kept.withColumn("_zlo", z_of_lat(F.col("ymin"))).withColumn("_zhi", z_of_lat(F.col("ymax")))
+    clipped = clipped_area_sqkm(F.col("edges"), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"),
+                                F.col("_zlo"), F.col("_zhi"))
+    whole = F.radians(F.col("xmax") - F.col("xmin")) * (F.col("_zhi") - F.col("_zlo"))
+    area = F.when(F.col("_touch"), clipped).otherwise(whole)
     return kept.withColumn("area_sqkm", area) \
-               .drop("cell_x", "cell_y", "edges", "cuts", "p_xmin", "p_ymin", "p_xmax", "p_ymax")
+               .drop("cell_x", "cell_y", "edges", "cuts", "p_xmin", "p_ymin", "p_xmax", "p_ymax", "_touch",
+                     "_zlo", "_zhi")
 
 
 def join_polygons_boxes(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE_CELL_DEG) -> DataFrame:
