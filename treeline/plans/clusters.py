@@ -110,9 +110,11 @@ def fire_clusters(fires: DataFrame, link_deg: float = LINK_DEG) -> DataFrame:
     direct = pairs.where(full | x_partial | y_partial).select(*keys, "src", "dst")
     corners = pairs.where((adi >= 2) & (adj >= 2)).select(*keys, "src", "dst", "di", "dj", "ax0", "ax1", "ay0",
                                                           "ay1", "x0", "x1", "y0", "y1")
-    # Corner cells: only fires within the link distance of the other cell's box can link.
-    pa = pts.select(*keys, F.col("cell").alias("src"), F.col("longitude").alias("px"), F.col("latitude").alias("py"))
-    pb = pts.select(*keys, F.col("cell").alias("dst"), F.col("longitude").alias("qx"), F.col("latitude").alias("qy"))
+    # Corner cells: only fires within the link distance of the other cell's box can link,
+    # and only their distinct positions matter (a spot detected many times is one point).
+    spots = pts.select(*keys, "cell", "longitude", "latitude").distinct()
+    pa = spots.select(*keys, F.col("cell").alias("src"), F.col("longitude").alias("px"), F.col("latitude").alias("py"))
+    pb = spots.select(*keys, F.col("cell").alias("dst"), F.col("longitude").alias("qx"), F.col("latitude").alias("qy"))
     ca = corners.join(pa, [*keys, "src"]).where(
         (F.col("px") >= F.col("x0") - near) & (F.col("px") <= F.col("x1") + near)
         & (F.col("py") >= F.col("y0") - near) & (F.col("py") <= F.col("y1") + near))

@@ -124,15 +124,18 @@ def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float =
     each point looks in its 3x3 block of cells (which holds every box within
     r of it) and a minimum found within r is final. Points still unresolved
     go on to the next, coarser step, so dense forest is searched at fine
-    resolution and sparse areas at coarse resolution. The box table and the
-    unresolved points are checkpointed between steps, so no step recomputes
-    the ones before it.
+    resolution and sparse areas at coarse resolution. Boxes are reduced to
+    distinct geometries first (repeats cannot change a minimum, and partial
+    aggregation collapses copies of a repeated granule before the shuffle),
+    so the candidates of a point are bounded by the forest around it, not by
+    how often its granule was read. The box table and the unresolved points
+    are checkpointed between steps, so no step recomputes the ones before it.
     """
     from treeline.session import checkpoint_root
 
     checkpoint_root(fires.sparkSession)
     radii = [r for r in radii if r < max_deg] + [max_deg]
-    bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax").checkpoint()
+    bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax").distinct().checkpoint()
     todo = fire_point_keys(fires).checkpoint()
     key = ["year", "index", "longitude", "latitude"]
     found = []
