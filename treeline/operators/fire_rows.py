@@ -59,10 +59,10 @@ def fire_arrival_latency(fires: DataFrame, late_hours: float = LATE_HOURS) -> Da
     summary = d.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("delay") > late_hours).alias("late_rows"),
         F.max("delay").alias("max_hours"))
-    q = exact_quantiles(d, "year", "delay", [0.5, 0.99])
-    med = q.where(F.col("p") == 0.5).select("year", F.col("q").alias("median_hours"))
-    p99 = q.where(F.col("p") == 0.99).select("year", F.col("q").alias("p99_hours"))
-    out = summary.join(med, "year", "left").join(p99, "year", "left")
+    q = exact_quantiles(d, "year", "delay", [0.5, 0.99]).groupBy("year").agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median_hours"),
+        F.max(F.when(F.col("p") == 0.99, F.col("q"))).alias("p99_hours"))
+    out = summary.join(q, "year", "left")
     return out.select("year", "rows", "late_rows", "median_hours", "p99_hours", "max_hours")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeline.operators import raster
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+# Sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
 
 
 def _valid_pixels(scanlines: DataFrame) -> DataFrame:
@@ -16,22 +18,19 @@ def _valid_pixels(scanlines: DataFrame) -> DataFrame:
     return rows.select("year", F.explode(F.filter("values", lambda v: v.between(0.0, 100.0) & ~F.isnan(v))).alias("v"))
 
 
-def tree_cover_quantiles(scanlines: DataFrame, probs=QUANTILES) -> DataFrame:
-    """Quantiles of tree-cover percent per year, from an exact value histogram.
+def tree_cover_quantiles(scanlines: DataFrame, probs=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate quantiles of tree-cover percent per year, with the exact pixel count.
 
-    Pixels are counted per distinct (year, value) with partial aggregation,
-    so the shuffle carries at most one row per value and task (tree cover
-    takes few distinct values). Cumulative counts on that small histogram
-    give, for each q, the value of rank ceil(q * n) exactly.
+    One pass: ``percentile_approx`` keeps a mergeable Greenwald-Khanna sketch
+    per year and task, so the shuffle carries one small sketch per year and
+    task however many pixels a year holds. Each value is a pixel value whose
+    rank is within ``n / accuracy`` of ``ceil(q * n)``.
     """
-    hist = _valid_pixels(scanlines).groupBy("year", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("year").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy("year")))
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
-    cand = cum.select("year", "v", "cum", "n", qs)
-    cand = cand.where(F.col("cum") >= F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1)))
-    first = cand.groupBy("year", "q", "n").agg(F.min_by("v", "cum").alias("value"))
-    return first.select("year", "q", "value", F.col("n").cast("long"))
+    agg = _valid_pixels(scanlines).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [float(q) for q in probs], accuracy).alias("_q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in probs]).alias("q"), F.col("_q").alias("value"))
+    out = agg.select("year", "n", F.explode(pairs).alias("_p"))
+    return out.select("year", F.col("_p.q").alias("q"), F.col("_p.value").alias("value"), F.col("n").cast("long"))
 
 
 def sampled_forest_share(scanlines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -69,16 +68,17 @@ SELECT year, CAST(pow(2, floor(log2(col_end - col_start))) AS INTEGER) AS bucket
 FROM boxes GROUP BY 1, 2
 """
 
-TREE_COVER_QUANTILES_SQL = """
+# Per (year, pixel value): pixels below it, pixels at or below it, and the
+# year's total; a quantile value is right when one of its ranks is close enough.
+TREE_COVER_RANKS_SQL = """
 WITH v AS (
   SELECT year, unnest(list_filter("values", lambda x: x BETWEEN 0 AND 100 AND NOT isnan(x))) AS v
   FROM tile_rows WHERE band = 'Percent_Tree_Cover'
 ),
-r AS (SELECT year, v, row_number() OVER (PARTITION BY year ORDER BY v) AS rk, count(*) OVER (PARTITION BY year) AS n
-      FROM v),
-qs AS (SELECT DISTINCT year, n, unnest([0.1, 0.25, 0.5, 0.75, 0.9]::DOUBLE[]) AS q FROM r)
-SELECT qs.year, qs.q,
-       (SELECT min(r.v) FROM r WHERE r.year = qs.year AND r.rk >= greatest(ceil(qs.q * qs.n), 1)) AS value,
-       CAST(qs.n AS BIGINT) AS n
-FROM qs
+h AS (SELECT year, v, count(*) AS c FROM v GROUP BY year, v)
+SELECT year, v AS value,
+       sum(c) OVER (PARTITION BY year ORDER BY v) - c AS below,
+       sum(c) OVER (PARTITION BY year ORDER BY v) AS upto,
+       sum(c) OVER (PARTITION BY year) AS n
+FROM h
 """
