@@ -128,32 +128,41 @@ def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float =
     distinct geometries first (repeats cannot change a minimum, and partial
     aggregation collapses copies of a repeated granule before the shuffle),
     so the candidates of a point are bounded by the forest around it, not by
-    how often its granule was read. The box table and the unresolved points
-    are checkpointed between steps, so no step recomputes the ones before it.
+    how often its granule was read.
+
+    Each step is one left join and one grouped minimum over the unresolved
+    points, so a point without any box nearby keeps a NULL minimum instead
+    of needing a separate anti join. The step result is checkpointed once;
+    both the resolved points and the next step's input are filters of it,
+    so no step recomputes the ones before it.
     """
     from treeline.session import checkpoint_root
 
     checkpoint_root(fires.sparkSession)
     radii = [r for r in radii if r < max_deg] + [max_deg]
     bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax").distinct().checkpoint()
-    todo = fire_point_keys(fires).checkpoint()
-    key = ["year", "index", "longitude", "latitude"]
-    found = []
+    todo = fire_point_keys(fires)
+    key = ["year", "index", "longitude", "latitude", "copies"]
     x, y = F.col("longitude"), F.col("latitude")
-    for r in radii:
+    d = F.col("distance_deg")
+    found = []
+    for i, r in enumerate(radii):
         pts = todo.withColumn("_cx", cell_of(x, r)).withColumn("_cy", cell_of(y, r))
         pts = pts.withColumn("cell_x", F.explode(F.sequence(F.col("_cx") - 1, F.col("_cx") + 1))) \
                  .withColumn("cell_y", F.explode(F.sequence(F.col("_cy") - 1, F.col("_cy") + 1)))
-        cand = pts.join(explode_extent(bx, r), ["year", "cell_x", "cell_y"])
-        best = cand.groupBy(*key, "copies").agg(F.min(_box_distance(x, y)).alias("distance_deg"))
-        hit = best.where(F.col("distance_deg") <= r).checkpoint()
-        found.append(hit)
-        todo = todo.join(hit.select(*key), key, "left_anti").checkpoint()
-    resolved = found[0]
+        cand = pts.join(explode_extent(bx, r), ["year", "cell_x", "cell_y"], "left")
+        # Without a box the bounds are NULL, and greatest() would skip them.
+        dist = F.when(F.col("xmin").isNotNull(), _box_distance(x, y))
+        best = cand.groupBy(*key).agg(F.min(dist).alias("distance_deg"))
+        if i == len(radii) - 1:
+            found.append(best.withColumn("distance_deg", F.when(d <= r, d)))
+            break
+        step = best.checkpoint()
+        found.append(step.where(d <= r))
+        todo = step.where(d.isNull() | (d > r)).drop("distance_deg")
+    allk = found[0]
     for h in found[1:]:
-        resolved = resolved.unionByName(h)
-    missing = todo.withColumn("distance_deg", F.lit(None).cast("double"))
-    allk = resolved.unionByName(missing)
+        allk = allk.unionByName(h)
     out = allk.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return out.select("year", "index", "distance_deg")
 
