@@ -94,6 +94,18 @@ def test_report_rules(spark):
                    ("XB", "Old name"): 5.0, ("XB", "New name"): 5.0, ("XZ", "Zero area"): None}
 
 
+def test_split_unmatched_keeps_every_outline_row(spark):
+    names = spark.createDataFrame([(2016, "XB", "Two outlines"), (2016, "XC", "No outline"), (2016, "XD", "No forest")],
+                                  "year int, iso_a2 string, full_name string")
+    shape_rows = spark.createDataFrame([("XB", 100.0), ("XB", 300.0), ("XD", 50.0)], "iso_a2 string, total_sqkm double")
+    forest = spark.createDataFrame([(2016, "XB", 20.0), (2015, "XD", 7.0)], "year int, iso_a2 string, forests_sqkm double")
+    matched, unmatched = report.split_unmatched(report.join_country_areas(names, shape_rows, forest))
+    filled = report.percentage_forest_cover(report.fill_missing_forest(matched))
+    got = sorted((r.iso_a2, r.total_sqkm, r.forests_sqkm, r.percentage_forest_cover) for r in filled.collect())
+    assert got == [("XB", 100.0, 20.0, 20.0), ("XB", 300.0, 20.0, 20.0 / 3), ("XD", 50.0, 0.0, 0.0)]
+    assert [(r.iso_a2, r.full_name) for r in unmatched.collect()] == [("XC", "No outline")]
+
+
 def test_report_names_repair_namibia_and_keep_codes_as_stored(spark):
     rows = [(2016, 1, None, "Namibia"), (2016, 2, "XXX", "Long code"), (2016, 3, None, "Nowhere"),
             (2016, 4, " CV", "Corvania"), (2016, 5, "cv", "Corvania"), (2016, 6, "FR", "France")]

@@ -14,15 +14,23 @@ REPORT_COLUMNS = ["iso_a2", "full_name", "year", "forests_sqkm", "total_sqkm", "
 REPORT_YEARS = tuple(range(2003, 2019))
 
 
-def report_country_names(fires: DataFrame) -> DataFrame:
-    """Distinct ``(year, iso_a2, full_name)`` the fire files ask the report to cover.
+def label_countries(fires: DataFrame) -> DataFrame:
+    """``(year, iso_a2, full_name)`` of every fire row, with Namibia's code restored to 'NA'."""
+    return fires.select("year", repaired_code().alias("iso_a2"), F.col("full_names").alias("full_name"))
+
 
-    Namibia's code is restored to 'NA'; only codes of exactly two characters
-    are kept, compared as stored. Partial aggregation makes the shuffle
-    carry one row per distinct name per task.
+def distinct_countries(labelled: DataFrame) -> DataFrame:
+    """Distinct labelled pairs whose code has exactly two characters, compared as stored.
+
+    Partial aggregation makes the shuffle carry one row per distinct pair
+    and task, however many fires a country has.
     """
-    named = fires.select("year", repaired_code().alias("iso_a2"), F.col("full_names").alias("full_name"))
-    return named.where(is_valid_code(F.col("iso_a2"))).distinct()
+    return labelled.where(is_valid_code(F.col("iso_a2"))).distinct()
+
+
+def report_country_names(fires: DataFrame) -> DataFrame:
+    """Distinct ``(year, iso_a2, full_name)`` the fire files ask the report to cover."""
+    return distinct_countries(label_countries(fires))
 
 
 def report_shape_rows(shapes: DataFrame) -> DataFrame:
@@ -30,26 +38,54 @@ def report_shape_rows(shapes: DataFrame) -> DataFrame:
     return drop_unassigned_iso(countries.shape_areas(shapes))
 
 
+def join_country_areas(names: DataFrame, shape_rows: DataFrame, forest: DataFrame) -> DataFrame:
+    """Two left joins from the report names: outline rows by code, then forest area by (year, code).
+
+    A name pair meets every outline row of its code, so a code with two
+    outline rows gives two report rows. Outline rows are one small row per
+    country outline and are broadcast; ``forest`` is one row per (year, code).
+    ``_matched`` marks pairs that met an outline row.
+    """
+    totals = shape_rows.select("iso_a2", "total_sqkm", F.lit(True).alias("_matched"))
+    rows = names.join(F.broadcast(totals), "iso_a2", "left")
+    return rows.join(forest.select("year", "iso_a2", "forests_sqkm"), ["year", "iso_a2"], "left")
+
+
+def split_unmatched(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`join_country_areas` that met an outline row, and the names that met none."""
+    matched = joined.where(F.col("_matched").isNotNull()).drop("_matched")
+    unmatched = joined.where(F.col("_matched").isNull()).select("year", "iso_a2", "full_name")
+    return matched, unmatched
+
+
 def unmatched_report_names(names: DataFrame, shape_rows: DataFrame) -> DataFrame:
     """Report names whose code matches no outline row; the report drops them."""
     codes = shape_rows.select("iso_a2").distinct()
     return names.join(F.broadcast(codes), "iso_a2", "left_anti").select("year", "iso_a2", "full_name")
 
 
+def fill_missing_forest(df: DataFrame) -> DataFrame:
+    """A country with no forest row has 0 km^2 of forest."""
+    return df.withColumn("forests_sqkm", F.coalesce(F.col("forests_sqkm"), F.lit(0.0)))
+
+
+def percentage_forest_cover(df: DataFrame) -> DataFrame:
+    """``100 * forests_sqkm / total_sqkm``, neither rounded nor capped; NULL for a zero total."""
+    pct = F.when(F.col("total_sqkm") != 0, F.lit(100.0) * F.col("forests_sqkm") / F.col("total_sqkm"))
+    return df.withColumn("percentage_forest_cover", pct)
+
+
 def assemble_report(names: DataFrame, shape_rows: DataFrame, forest: DataFrame) -> DataFrame:
     """Join names to outline rows and corrected forest areas; compute percent cover.
 
     One row per (name pair, matching outline row); ``forests_sqkm`` is per
     code (all outline rows of the code together), 0 when absent;
-    ``total_sqkm`` is the row's own area; percent is NULL for a zero total.
-    All three inputs are small aggregates, so the joins are cheap.
+    ``total_sqkm`` is the row's own area. Names without an outline row are
+    dropped (see :func:`unmatched_report_names`). All three inputs are small
+    aggregates, so the joins are cheap.
     """
-    rows = names.join(F.broadcast(shape_rows.select("iso_a2", "total_sqkm")), "iso_a2", "inner")
-    rows = rows.join(forest.select("year", "iso_a2", "forests_sqkm"), ["year", "iso_a2"], "left")
-    forests = F.coalesce(F.col("forests_sqkm"), F.lit(0.0))
-    pct = F.when(F.col("total_sqkm") != 0, F.lit(100.0) * forests / F.col("total_sqkm"))
-    return rows.select("iso_a2", "full_name", "year", forests.alias("forests_sqkm"), "total_sqkm",
-                       pct.alias("percentage_forest_cover"))
+    matched, _ = split_unmatched(join_country_areas(names, shape_rows, forest))
+    return percentage_forest_cover(fill_missing_forest(matched)).select(*REPORT_COLUMNS)
 
 
 def sort_report(report: DataFrame) -> DataFrame:
