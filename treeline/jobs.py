@@ -96,6 +96,13 @@ def sampled_forest_share(spark, base_dir):
     return raster_stats.sampled_forest_share(_t(spark, base_dir, "tile_rows"))
 
 
+def ingest_year_report(spark, base_dir):
+    tile_rows = _t(spark, base_dir, "tile_rows")
+    return box_plans.ingest_year_report(
+        granule_completeness(spark, base_dir), box_plans.granule_stats(tile_rows),
+        box_plans.done_granules(_t(spark, base_dir, "granule_log")))
+
+
 def resume_box_ingest(spark, base_dir):
     return box_plans.resume_box_ingest(_t(spark, base_dir, "tile_rows"), _t(spark, base_dir, "granule_log"))
 

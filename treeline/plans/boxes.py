@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeline.operators import raster
+from treeline.operators import granules, raster
 
 BOX_COLUMNS = ["year", "granule_id", "row", "col_start", "col_end",
                "xmin", "ymin", "xmax", "ymax", "tree_cover"]
@@ -57,6 +57,37 @@ def resume_box_ingest(scanlines: DataFrame, log: DataFrame) -> DataFrame:
     return build_forest_boxes(scanlines, done=done_granules(log))
 
 
+def ingest_year_report(completeness: DataFrame, stats: DataFrame, done: DataFrame) -> DataFrame:
+    """One line per year of a box-ingest run: the download gate, the work found and what is left.
+
+    ``completeness`` is the per-year file check (``found``, ``expected``,
+    ``ok``), ``stats`` is :func:`granule_stats` and ``done`` lists granules
+    whose box extraction the processing log marks done. Per year: granules
+    with scanlines, pixels read, forest pixels and boxes found, how many of
+    those granules are already done and how many a resumed run would still
+    process. Every input is first reduced to one row per year (partial
+    aggregation), so the joins are between tiny tables; years present in any
+    input appear, with 0 for missing counts.
+    """
+    per_year = stats.groupBy("year").agg(
+        F.count(F.lit(1)).alias("granules"), F.sum("pixels").alias("pixels"),
+        F.sum("forest_pixels").alias("forest_pixels"), F.sum("boxes").alias("boxes"))
+    present = stats.select("year", "granule_id")
+    done_n = (present.join(done.select("year", "granule_id").distinct(), ["year", "granule_id"], "left_semi")
+                     .groupBy("year").agg(F.count(F.lit(1)).alias("granules_done")))
+    gate = completeness.select("year", "found", "expected", "ok")
+    out = gate.join(per_year, "year", "full").join(done_n, "year", "left")
+    zero = F.lit(0).cast("long")
+    n_granules = F.coalesce(F.col("granules"), zero)
+    finished = F.coalesce(F.col("granules_done"), zero)
+    return out.select(
+        "year", F.coalesce(F.col("found"), zero).alias("found"), "expected", F.coalesce(F.col("ok"), F.lit(False)).alias("ok"),
+        n_granules.alias("granules"), F.coalesce(F.col("pixels"), zero).cast("long").alias("pixels"),
+        F.coalesce(F.col("forest_pixels"), zero).cast("long").alias("forest_pixels"),
+        F.coalesce(F.col("boxes"), zero).cast("long").alias("boxes"),
+        finished.alias("granules_done"), (n_granules - finished).alias("granules_to_run"))
+
+
 def ingest_forest_boxes(spark: SparkSession, scanlines: DataFrame, box_path: str, done_path: str) -> DataFrame:
     """Incremental, restartable box extraction.
 
@@ -105,3 +136,20 @@ FROM boxes b
 WHERE NOT EXISTS (SELECT 1 FROM granule_log l WHERE l.stage = 'boxes' AND l.status = 'done'
                   AND l.year = b.year AND l.granule_id = b.granule_id)
 """
+
+INGEST_YEAR_REPORT_SQL = """
+WITH stats AS (""" + GRANULE_STATS_SQL + """),
+gate AS (""" + granules.GRANULE_COMPLETENESS_SQL + """),
+per_year AS (SELECT year, count(*) AS granules, sum(pixels) AS pixels, sum(forest_pixels) AS forest_pixels,
+                    sum(boxes) AS boxes FROM stats GROUP BY year),
+done AS (SELECT DISTINCT year, granule_id FROM granule_log WHERE stage = 'boxes' AND status = 'done'),
+done_n AS (SELECT s.year, count(*) AS granules_done FROM stats s
+           WHERE EXISTS (SELECT 1 FROM done d WHERE d.year = s.year AND d.granule_id = s.granule_id) GROUP BY s.year)
+SELECT coalesce(g.year, p.year) AS year, CAST(coalesce(g.found, 0) AS BIGINT) AS found, g.expected,
+       coalesce(g.ok, false) AS ok, CAST(coalesce(p.granules, 0) AS BIGINT) AS granules,
+       CAST(coalesce(p.pixels, 0) AS BIGINT) AS pixels, CAST(coalesce(p.forest_pixels, 0) AS BIGINT) AS forest_pixels,
+       CAST(coalesce(p.boxes, 0) AS BIGINT) AS boxes, CAST(coalesce(d.granules_done, 0) AS BIGINT) AS granules_done,
+       CAST(coalesce(p.granules, 0) - coalesce(d.granules_done, 0) AS BIGINT) AS granules_to_run
+FROM gate g FULL JOIN per_year p ON g.year = p.year
+LEFT JOIN done_n d ON d.year = coalesce(g.year, p.year)
+"""
