@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from treeline.operators import granules, raster
 from treeline.plans import boxes as box_plans
+from treeline.plans import fire_stats
 from treeline.plans import fires as fire_plans
 from treeline.plans import report
 from treeline.sources.tables import FIRE_SCHEMA, SCANLINE_SCHEMA
@@ -79,6 +80,21 @@ def test_boxes_and_flags(spark):
                      (3, False, True), (4, True, False)]
 
 
+def test_edge_fires_within_one_pixel(spark):
+    # One run of two pixels (0.25 degrees each): box x 10.25..10.75, y 49.75..50.0,
+    # grown by one pixel to x 10.0..11.0, y 49.5..50.25.
+    bx = box_plans.build_forest_boxes(scanlines(spark, [[0, 50, 50, 0, 0, 0]]))
+    fires = fires_df(spark, [(0, 10.5, 49.8), (1, 10.0, 49.5), (2, 11.0, 50.25), (3, 11.01, 50.0),
+                             (4, 10.5, 49.49), (5, 9.99, 49.9), (5, 9.99, 49.9), (6, None, 49.9),
+                             (7, float("nan"), 49.9)])
+    near = {(r.longitude, r.latitude) for r in fire_stats.near_forest_points(fires, bx).collect()}
+    assert near == {(10.5, 49.8), (10.0, 49.5), (11.0, 50.25)}
+    flagged = fire_plans.fires_in_forest(fires, bx)
+    row = fire_stats.forest_edge_fires(flagged, bx).collect()
+    assert [(r.fires, r.fires_inside_forest, r.fires_outside_forest, r.edge_fires) for r in row] == [(9, 1, 8, 2)]
+    assert row[0].edge_share == 0.25
+
+
 def test_report_rules(spark):
     names = spark.createDataFrame(
         [(2016, "FR", "France"), (2016, "NA", "Namibia"), (2016, "XA", "Bare"), (2016, "XB", "Old name"),

@@ -146,6 +146,11 @@ def fires_in_forest_by_granule(spark, base_dir):
     return fire_stats.fires_in_forest_by_granule(_fires(spark, base_dir), _boxes(spark, base_dir))
 
 
+def forest_edge_fires(spark, base_dir):
+    boxes = _boxes(spark, base_dir)
+    return fire_stats.forest_edge_fires(fire_plans.fires_in_forest(_fires(spark, base_dir), boxes), boxes)
+
+
 def fire_counts_by_country_year(spark, base_dir):
     return fire_stats.fire_counts_by_country_year(_flagged(spark, base_dir))
 

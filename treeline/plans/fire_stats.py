@@ -167,6 +167,49 @@ def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float =
     return out.select("year", "index", "distance_deg")
 
 
+def near_forest_points(fires: DataFrame, boxes: DataFrame, cell_deg: float = POINT_CELL_DEG) -> DataFrame:
+    """Distinct fire points ``(year, longitude, latitude)`` within one pixel of a box of their year.
+
+    A box is grown by one of its own pixels on every side (its width over
+    its run length sideways, its row height up and down), so a point counts
+    when it falls in a pixel next to, or diagonal to, a forest pixel, edges
+    included. Repeated points and repeated box geometries collapse in partial
+    aggregation before the grid join, so a hot fire row or a granule stored
+    many times adds no join work.
+    """
+    pw = (F.col("xmax") - F.col("xmin")) / (F.col("col_end") - F.col("col_start"))
+    ph = F.col("ymax") - F.col("ymin")
+    grown = boxes.select("year", (F.col("xmin") - pw).alias("xmin"), (F.col("ymin") - ph).alias("ymin"),
+                         (F.col("xmax") + pw).alias("xmax"), (F.col("ymax") + ph).alias("ymax")).distinct()
+    x, y = F.col("longitude"), F.col("latitude")
+    pts = fires.where(usable_point(x, y)).select("year", "longitude", "latitude").distinct()
+    pts = pts.withColumn("cell_x", cell_of(x, cell_deg)).withColumn("cell_y", cell_of(y, cell_deg))
+    pairs = pts.join(explode_extent(grown, cell_deg), ["year", "cell_x", "cell_y"])
+    hit = pairs.where(covered_by(x, y, F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")))
+    return hit.select("year", "longitude", "latitude").distinct()
+
+
+def forest_edge_fires(flagged: DataFrame, boxes: DataFrame, cell_deg: float = POINT_CELL_DEG) -> DataFrame:
+    """Per (year, filed code): fires, fires in and outside forest, and outside fires at a forest edge.
+
+    An edge fire is a row outside forest (its flag is false) whose point is
+    within one pixel of a forest box (:func:`near_forest_points`). These are
+    the detections a one-pixel shift of the tree-cover grid could turn into
+    forest fires. ``edge_share`` is edge fires over fires outside forest,
+    NULL when there are none. NULL codes form one group.
+    """
+    near = near_forest_points(flagged, boxes, cell_deg).withColumn("_near", F.lit(True))
+    rows = _coded(flagged).select("year", "code", "longitude", "latitude", FLAG)
+    marked = rows.join(near, ["year", "longitude", "latitude"], "left")
+    edge = ~F.col(FLAG) & F.coalesce(F.col("_near"), F.lit(False))
+    g = marked.groupBy("year", "code").agg(
+        F.count(F.lit(1)).alias("fires"), F.count_if(_in_forest()).alias("fires_inside_forest"),
+        F.count_if(edge).alias("edge_fires"))
+    outside = F.col("fires") - F.col("fires_inside_forest")
+    return g.select("year", "code", "fires", "fires_inside_forest", outside.alias("fires_outside_forest"),
+                    "edge_fires", F.when(outside > 0, F.col("edge_fires") / outside).alias("edge_share"))
+
+
 def forest_density_by_cell(boxes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     """Forest box area per one-degree cell and year, and the share of the cell it covers.
 
@@ -281,3 +324,25 @@ SELECT p.year, p."index", CASE WHEN n.d <= 0.5 THEN n.d END AS distance_deg
 FROM pts p LEFT JOIN near n ON p.rid = n.rid
 """
 
+
+FOREST_EDGE_FIRES_SQL = "WITH" + _flagged_cte() + _CODED + """,
+near AS (
+  SELECT DISTINCT f.year, f.longitude, f.latitude
+  FROM fire_detections f JOIN boxes b
+    ON f.year = b.year
+   AND f.longitude BETWEEN b.xmin - (b.xmax - b.xmin) / (b.col_end - b.col_start)
+                       AND b.xmax + (b.xmax - b.xmin) / (b.col_end - b.col_start)
+   AND f.latitude BETWEEN b.ymin - (b.ymax - b.ymin) AND b.ymax + (b.ymax - b.ymin)
+),
+marked AS (
+  SELECT c.year, c.code, c.fire_started_in_forest_area AS inside,
+         NOT c.fire_started_in_forest_area AND n.year IS NOT NULL AS edge
+  FROM coded c LEFT JOIN near n ON c.year = n.year AND c.longitude = n.longitude AND c.latitude = n.latitude
+)
+SELECT year, code, count(*) AS fires, count(*) FILTER (WHERE inside) AS fires_inside_forest,
+       count(*) - count(*) FILTER (WHERE inside) AS fires_outside_forest,
+       count(*) FILTER (WHERE edge) AS edge_fires,
+       CASE WHEN count(*) - count(*) FILTER (WHERE inside) > 0
+            THEN count(*) FILTER (WHERE edge) / (count(*) - count(*) FILTER (WHERE inside)) END AS edge_share
+FROM marked GROUP BY year, code
+"""
