@@ -2,8 +2,8 @@
 
 Raw granules store each scanline as little-endian bytes of one pixel type
 in the MODIS sinusoidal projection (x = R lon cos(lat), y = R lat on a
-sphere of radius R). Decoding is a vectorised pandas UDF (numpy reads a whole
-Arrow batch at once); warping is plain Spark array arithmetic. Because y
+sphere of radius R). Decoding is an Arrow-batched UDF (numpy reads each packed
+row of a batch at once); warping is plain Spark array arithmetic. Because y
 depends on latitude alone, each warped row reads exactly one source
 scanline, so warping needs no shuffle beyond a per-granule extent.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,26 +30,38 @@ PIXEL_TYPES = {"Byte": "u1", "UInt16": "<u2", "Int16": "<i2", "UInt32": "<u4", "
                "Float32": "<f4", "Float64": "<f8"}
 
 
-def _decode_series(data: pd.Series, dtype: pd.Series) -> pd.Series:
-    # Small helper, also pickled with the task: maps each packed row to doubles.
-    codes = {"Byte": "u1", "UInt16": "<u2", "Int16": "<i2", "UInt32": "<u4", "Int32": "<i4",
-             "Float32": "<f4", "Float64": "<f8"}
-    out = []
-    for buf, kind in zip(data, dtype):
-        if buf is None or kind not in codes:
-            out.append(None)
+def _decode_batch(data: pa.Array, dtype: pa.Array) -> pa.Array:
+    # Maps each packed row of one Arrow batch to doubles; runs on the executors.
+    # The list is built from Arrow buffers directly, so NaN pixels stay NaN
+    # (a pandas round trip would turn them into NULL).
+    chunks, offsets, valid = [], [0], []
+    for buf, kind in zip(data.to_pylist(), dtype.to_pylist()):
+        if buf is None or kind not in PIXEL_TYPES:
+            valid.append(False)
+            offsets.append(offsets[-1])
             continue
-        dt = np.dtype(codes[kind])
+        dt = np.dtype(PIXEL_TYPES[kind])
         usable = len(buf) - len(buf) % dt.itemsize
-        out.append(np.frombuffer(buf[:usable], dtype=dt).astype(np.float64))
-    return pd.Series(out)
+        vals = np.frombuffer(buf[:usable], dtype=dt).astype(np.float64)
+        chunks.append(vals)
+        valid.append(True)
+        offsets.append(offsets[-1] + len(vals))
+    flat = pa.array(np.concatenate(chunks) if chunks else np.empty(0, dtype=np.float64), type=pa.float64())
+    mask = pa.array([not v for v in valid], type=pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), flat, mask=mask)
 
 
-_decode_udf = F.pandas_udf(_decode_series, T.ArrayType(T.DoubleType()))
+_decode_udf = F.arrow_udf(_decode_batch, T.ArrayType(T.DoubleType()))
 
 
 def decode_scanlines(raw: DataFrame) -> DataFrame:
-    """Decode ``data`` by ``dtype`` into ``values array<double>`` (NaN stays NaN)."""
+    """Decode ``data`` by ``dtype`` into ``values array<double>``.
+
+    NaN stays NaN and no value is treated as missing; ``values`` is NULL only
+    when ``data`` is NULL or the pixel type is unknown. A trailing partial
+    pixel is ignored. Runs as an Arrow-batched UDF: numpy reads each packed
+    row without a per-pixel Python loop.
+    """
     return raw.select("year", "granule_id", "band", "row", "gt",
                       _decode_udf(F.col("data"), F.col("dtype")).alias("values"))
 
