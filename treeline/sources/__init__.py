@@ -1,7 +1,13 @@
 """Readers and writers for the tables the jobs consume and produce."""
 
-from treeline.sources.tables import (  # noqa: F401
+from treeline.sources.sinks import materialize_year, read_back_csv, write_results_csv, write_year_csv
+from treeline.sources.tables import (
     BOX_SCHEMA, COUNTRY_SCHEMA, FIRE_SCHEMA, GT_SCHEMA, LOG_SCHEMA, SCANLINE_SCHEMA,
     read_boundaries, read_fire_csv, read_granule_listing, read_manifest_text, read_table,
 )
-from treeline.sources.sinks import materialize_year, read_back_csv, write_results_csv, write_year_csv  # noqa: F401
+
+__all__ = [
+    "BOX_SCHEMA", "COUNTRY_SCHEMA", "FIRE_SCHEMA", "GT_SCHEMA", "LOG_SCHEMA", "SCANLINE_SCHEMA",
+    "materialize_year", "read_back_csv", "read_boundaries", "read_fire_csv", "read_granule_listing",
+    "read_manifest_text", "read_table", "write_results_csv", "write_year_csv",
+]
