@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from treeline.plans import clusters
@@ -57,6 +58,76 @@ def test_fire_clusters_match_brute_force(spark):
     assert got == expected
 
 
+def test_fire_clusters_on_link_distance_boundaries(spark):
+    rng = random.Random(11)
+    rows = []
+    idx = 0
+    # Made-up sparse fires on a 0.001 degree lattice, so pairs exactly 0.01 apart are common:
+    # blobs across the prime meridian and the equator, and blobs far from both on every side.
+    centres = ((0.0, 0.0), (0.02, -0.01), (37.3, -12.6), (-121.45, 38.05), (-0.03, 51.5), (150.0, -0.02))
+    for day in ("2019-08-01", "2019-08-02"):
+        for cx, cy in centres:
+            for _ in range(70):
+                x = round(cx + rng.randint(-40, 40) * 0.001, 3)
+                y = round(cy + rng.randint(-40, 40) * 0.001, 3)
+                rows.append((2019, idx, y, x, 310.0, 1.0, 1.0, day, "0130", "N", "VIIRS", 80, "1", 285.0,
+                             None if idx % 5 == 0 else float(idx % 11), "N", "XB", "Elsewhere", None))
+                idx += 1
+    df = spark.createDataFrame(rows, FIRE_SCHEMA)
+    got = sorted((r.acq_date, r.anchor_index, r.fires, r.xmin, r.ymax) for r in clusters.fire_clusters(df).collect())
+
+    uf = UnionFind()
+    for i, a in enumerate(rows):
+        uf.find(i)
+        for j in range(i + 1, len(rows)):
+            b = rows[j]
+            if a[7] == b[7] and abs(a[3] - b[3]) <= 0.01 and abs(a[2] - b[2]) <= 0.01:
+                uf.union(i, j)
+    groups = {}
+    for i, a in enumerate(rows):
+        groups.setdefault(uf.find(i), []).append(a)
+    expected = sorted((g[0][7], min(r[1] for r in g), len(g), min(r[3] for r in g), max(r[2] for r in g))
+                      for g in groups.values())
+    assert got == expected
+
+
+def test_fire_clusters_corner_ties(spark):
+    """Corner pairs whose longitude gap rounds to exactly the link distance link only when the direct test says so."""
+    rng = random.Random(7)
+    cell, link = 0.005, 0.01
+    pairs = {True: [], False: []}
+    while min(len(v) for v in pairs.values()) < 6:
+        qx = round(rng.uniform(0.05, 179.0), rng.choice([3, 4, 5, 6])) * rng.choice([1, -1])
+        px = qx - link
+        if math.floor(qx / cell) - math.floor(px / cell) >= 2:
+            pairs[abs(px - qx) <= link].append((px, qx))
+    rows = []
+    day = 0
+    for linked in (True, False):
+        for px, qx in pairs[linked][:6]:
+            while True:
+                py = round(rng.uniform(-60.0, 60.0), 4)
+                qy = round(py + link, 4)
+                if math.floor(qy / cell) - math.floor(py / cell) >= 2 and abs(qy - py) <= link:
+                    break
+            # Made-up fire pairs: the second fire up and to the right, then down and to the right.
+            for y_first, y_second in ((py, qy), (qy, py)):
+                date = f"2020-01-{day % 28 + 1:02d}"
+                year = 2020 + day // 28
+                for x, y in ((px, y_first), (qx, y_second)):
+                    rows.append((year, len(rows), y, x, 300.0, 1.0, 1.0, date, "1200", "T", "MODIS", 50, "6",
+                                 290.0, 1.0, "D", "XA", "Somewhere", None))
+                day += 1
+    df = spark.createDataFrame(rows, FIRE_SCHEMA)
+    got = sorted((r.year, r.acq_date, r.fires) for r in clusters.fire_clusters(df).collect())
+    expected = []
+    for a, b in zip(rows[::2], rows[1::2]):
+        linked = abs(a[3] - b[3]) <= link and abs(a[2] - b[2]) <= link
+        expected += [(a[0], a[7], 2)] if linked else [(a[0], a[7], 1)] * 2
+    assert sorted(expected) == got
+    assert sum(1 for e in expected if e[2] == 2) == 12
+
+
 def test_forest_patches_match_brute_force(spark):
     rng = random.Random(5)
     boxes = []
