@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: UTC timestamps, adaptive
 # execution (runtime broadcast, partition coalescing and skew-join splitting)
-# and Arrow for the few pandas-backed operators.
+# and Arrow for the few pandas-backed operators. Parquet tables decode to
+# several times their file size, so scan estimates are scaled up: a side is
+# then broadcast on its measured runtime size, not on a compressed file size.
 DEFAULT_CONF = {
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
