@@ -63,6 +63,9 @@ def test_warp_maps_each_pixel_back_to_its_source_column(spark):
     decoded = warp.decode_scanlines(spark.createDataFrame(rows, RAW_SCANLINE_SCHEMA))
     out = warp.reproject_raster(decoded).collect()
     assert sorted(r.row for r in out) == list(range(height))
+    # The same warp when the granule extents are joined without a broadcast.
+    joined = warp.reproject_raster(decoded, max_broadcast_granules=0).collect()
+    assert sorted(map(repr, joined)) == sorted(map(repr, out))
     inside = 0
     for r in out:
         g = r.gt

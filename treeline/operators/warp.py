@@ -24,6 +24,8 @@ from treeline.operators.shipping import ship_module
 ship_module(__name__)
 
 SPHERE_RADIUS_M = 6371007.181
+# Granule extent tables (one row per granule) up to this many rows are broadcast.
+MAX_BROADCAST_GRANULES = 1_000_000
 
 # Pixel types of the raster product and their little-endian numpy codes.
 PIXEL_TYPES = {"Byte": "u1", "UInt16": "<u2", "Int16": "<i2", "UInt32": "<u4", "Int32": "<i4",
@@ -66,7 +68,8 @@ def decode_scanlines(raw: DataFrame) -> DataFrame:
                       _decode_udf(F.col("data"), F.col("dtype")).alias("values"))
 
 
-def reproject_raster(decoded: DataFrame, radius_m: float = SPHERE_RADIUS_M) -> DataFrame:
+def reproject_raster(decoded: DataFrame, radius_m: float = SPHERE_RADIUS_M,
+                     max_broadcast_granules: int = MAX_BROADCAST_GRANULES) -> DataFrame:
     """Warp sinusoidal tree-cover rows onto a lon/lat grid by nearest neighbour.
 
     Output row r matches source row r; its centre latitude is
@@ -86,8 +89,11 @@ def reproject_raster(decoded: DataFrame, radius_m: float = SPHERE_RADIUS_M) -> D
     with_p = rows.withColumn("_p", p).withColumn("_w", F.least(lon_a, lon_b)).withColumn("_e", F.greatest(lon_a, lon_b))
     ext = with_p.groupBy("year", "granule_id").agg(
         F.greatest(F.min("_w"), F.lit(-180.0)).alias("W"), F.least(F.max("_e"), F.lit(180.0)).alias("E"))
-    # One row per granule: bounded by the number of granules, never by pixels.
-    joined = with_p.join(F.broadcast(ext), ["year", "granule_id"])
+    # One row per granule: it grows with the number of granules, never with pixels, and is
+    # counted (reading only the row geometry) before it is marked for broadcast.
+    if ext.count() <= max_broadcast_granules:
+        ext = F.broadcast(ext)
+    joined = with_p.join(ext, ["year", "granule_id"])
     s = F.degrees(F.abs(gt["dy"]) / R)
     n = F.ceil((F.col("E") - F.col("W")) / s).cast("int")
     j_idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
