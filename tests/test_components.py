@@ -128,6 +128,43 @@ def test_fire_clusters_corner_ties(spark):
     assert sum(1 for e in expected if e[2] == 2) == 12
 
 
+def test_fire_clusters_corner_ties_near_the_prime_meridian(spark):
+    """Corner pairs by the prime meridian are ordered by latitude; ties there follow the direct test too."""
+    rng = random.Random(9)
+    cell, link = 0.005, 0.01
+    pairs = {True: [], False: []}
+    while min(len(v) for v in pairs.values()) < 6:
+        qy = round(rng.uniform(0.05, 80.0), rng.choice([3, 4, 5, 6])) * rng.choice([1, -1])
+        py = qy - link
+        if math.floor(qy / cell) - math.floor(py / cell) >= 2:
+            pairs[abs(py - qy) <= link].append((py, qy))
+    rows = []
+    day = 0
+    for linked in (True, False):
+        for py, qy in pairs[linked][:6]:
+            while True:
+                px = round(rng.uniform(-0.035, 0.025), 4)
+                qx = round(px + link, 4)
+                if math.floor(qx / cell) - math.floor(px / cell) >= 2 and abs(qx - px) <= link:
+                    break
+            # Made-up fire pairs astride the prime meridian: the second fire up and right, then down and right.
+            for y_first, y_second in ((py, qy), (qy, py)):
+                date = f"2021-03-{day % 28 + 1:02d}"
+                year = 2021 + day // 28
+                for x, y in ((px, y_first), (qx, y_second)):
+                    rows.append((year, len(rows), y, x, 300.0, 1.0, 1.0, date, "1200", "T", "MODIS", 50, "6",
+                                 290.0, 1.0, "D", "XA", "Somewhere", None))
+                day += 1
+    df = spark.createDataFrame(rows, FIRE_SCHEMA)
+    got = sorted((r.year, r.acq_date, r.fires) for r in clusters.fire_clusters(df).collect())
+    expected = []
+    for a, b in zip(rows[::2], rows[1::2]):
+        linked = abs(a[3] - b[3]) <= link and abs(a[2] - b[2]) <= link
+        expected += [(a[0], a[7], 2)] if linked else [(a[0], a[7], 1)] * 2
+    assert sorted(expected) == got
+    assert sum(1 for e in expected if e[2] == 2) == 12
+
+
 def test_forest_patches_match_brute_force(spark):
     rng = random.Random(5)
     boxes = []

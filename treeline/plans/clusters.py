@@ -108,8 +108,8 @@ def fire_clusters(fires: DataFrame, link_deg: float = LINK_DEG) -> DataFrame:
     x_partial = (adi >= 2) & (adj <= 1) & (F.abs(x_gap) <= near)
     y_partial = (adj >= 2) & (adi <= 1) & (F.abs(y_gap) <= near)
     direct = pairs.where(full | x_partial | y_partial).select(*keys, "src", "dst")
-    corners = pairs.where((adi >= 2) & (adj >= 2)).select(*keys, "src", "dst", "a_i", "ci", "dj", "ax0", "ax1",
-                                                          "ay0", "ay1", "x0", "x1", "y0", "y1")
+    corners = pairs.where((adi >= 2) & (adj >= 2)).select(*keys, "src", "dst", "a_i", "ci", "a_j", "cj", "dj",
+                                                          "ax0", "ax1", "ay0", "ay1", "x0", "x1", "y0", "y1")
     # Corner cells: only fires within the link distance of the other cell's box can link,
     # and only their distinct positions matter (a spot detected many times is one point).
     spots = pts.select(*keys, "cell", "longitude", "latitude").distinct()
@@ -121,16 +121,22 @@ def fire_clusters(fires: DataFrame, link_deg: float = LINK_DEG) -> DataFrame:
     cb = corners.join(pb, [*keys, "dst"]).where(
         (F.col("qx") >= F.col("ax0") - near) & (F.col("qx") <= F.col("ax1") + near)
         & (F.col("qy") >= F.col("ay0") - near) & (F.col("qy") <= F.col("ay1") + near))
-    # Longitude differences are computed exactly (Sterbenz) when both cells lie on one side
-    # of the prime meridian and at least 0.04 degrees from it; those pairs take the linear
-    # dominance test, the rest (a thin strip) compare spot pairs directly.
-    exact_x = ((F.least("a_i", "ci") * F.lit(cell) >= 4 * link_deg)
-               | ((F.greatest("a_i", "ci") + 1) * F.lit(cell) <= -4 * link_deg))
-    dominance = _corner_links_by_dominance(ca.where(exact_x), cb.where(exact_x), keys, link_deg)
-    strip = ca.where(~exact_x).join(cb.where(~exact_x).select(*keys, "src", "dst", "qx", "qy"),
-                                     [*keys, "src", "dst"]).where(
+    # A coordinate difference is computed exactly (Sterbenz) when both cells lie on one side of
+    # zero and at least 0.04 degrees from it. The linear dominance test orders spots along such
+    # an axis: longitude where it is exact, else latitude. Pairs near both the prime meridian and
+    # the equator (a small patch of open sea) compare spot pairs directly.
+    def exact(a, b):
+        return ((F.least(a, b) * F.lit(cell) >= 4 * link_deg)
+                | ((F.greatest(a, b) + 1) * F.lit(cell) <= -4 * link_deg))
+    by_x = exact("a_i", "ci")
+    by_y = ~by_x & exact("a_j", "cj")
+    rest = ~by_x & ~by_y
+    dominance = _corner_links_by_dominance(ca.where(by_x), cb.where(by_x), keys, link_deg).unionByName(
+        _corner_links_by_dominance(ca.where(by_y), cb.where(by_y), keys, link_deg, order_by_lat=True))
+    near_origin = ca.where(rest).join(cb.where(rest).select(*keys, "src", "dst", "qx", "qy"),
+                                      [*keys, "src", "dst"]).where(
         (F.abs(F.col("px") - F.col("qx")) <= near) & (F.abs(F.col("py") - F.col("qy")) <= near))
-    corner_edges = dominance.unionByName(strip.select(*keys, "src", "dst")).distinct()
+    corner_edges = dominance.unionByName(near_origin.select(*keys, "src", "dst")).distinct()
     edges = direct.unionByName(corner_edges)
     comp = connected_components(edges, keys)
     labelled = pts.join(comp.withColumnRenamed("node", "cell"), [*keys, "cell"], "left").withColumn(
@@ -141,30 +147,36 @@ def fire_clusters(fires: DataFrame, link_deg: float = LINK_DEG) -> DataFrame:
     return g.select(*keys, "anchor_index", "fires", "frp_sum", "xmin", "ymin", "xmax", "ymax")
 
 
-def _corner_links_by_dominance(ca: DataFrame, cb: DataFrame, keys: list, link_deg: float) -> DataFrame:
+def _corner_links_by_dominance(ca: DataFrame, cb: DataFrame, keys: list, link_deg: float,
+                               order_by_lat: bool = False) -> DataFrame:
     """Corner cell pairs holding at least one linked pair of spots, in time linear in the spots.
 
     The second cell ``dst`` lies two or three cells to the right of ``src``
     and two or three cells above or below it. Latitudes are mirrored for the
     pairs below, so ``dst`` is up and to the right: a spot p of ``src`` and q
-    of ``dst`` link when ``qx - px <= d`` and ``qy - py <= d``. The spots p
-    passing the first test form a suffix in longitude order, and the second
-    test is monotone in ``py``, so q links with some p exactly when it links
-    with the highest spot of that suffix: a running maximum in a window
-    ordered by longitude. The suffix starts at ``t = qx - d``; a spot at
-    exactly ``t`` belongs to it only when ``qx - t <= d``, which decides the
-    order of ties. This matches the direct test whenever ``qx - px`` is
-    computed exactly.
+    of ``dst`` link when ``qx - px <= d`` and ``qy - py <= d``. Along the
+    ordering axis (longitude, or latitude with ``order_by_lat``) the spots p
+    passing that axis's test form a suffix, and the other test is monotone in
+    p's other coordinate, so q links with some p exactly when it links with
+    the suffix's largest value there: a running maximum in a window ordered
+    along the axis. The suffix starts at ``t = q - d``; a spot at exactly
+    ``t`` belongs to it only when ``q - t <= d``, which decides the order of
+    ties. This matches the direct test whenever differences along the
+    ordering axis are computed exactly.
     """
     d = F.lit(link_deg)
     flip = F.when(F.col("dj") < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     group = [*keys, "src", "dst"]
-    p = ca.select(*group, F.col("px").alias("k"), F.lit(1).alias("tie"), (F.col("py") * flip).alias("py"),
-                  F.lit(None).cast("double").alias("qy"))
-    t = F.col("qx") - d
-    q = cb.select(*group, t.alias("k"), F.when(F.col("qx") - t <= d, F.lit(2)).otherwise(F.lit(0)).alias("tie"),
-                  F.lit(None).cast("double").alias("py"), (F.col("qy") * flip).alias("qy"))
+    p_axis, p_other = F.col("px"), F.col("py") * flip
+    q_axis, q_other = F.col("qx"), F.col("qy") * flip
+    if order_by_lat:
+        p_axis, p_other, q_axis, q_other = p_other, p_axis, q_other, q_axis
+    p = ca.select(*group, p_axis.alias("k"), F.lit(1).alias("tie"), p_other.alias("pv"),
+                  F.lit(None).cast("double").alias("qv"))
+    t = q_axis - d
+    q = cb.select(*group, t.alias("k"), F.when(q_axis - t <= d, F.lit(2)).otherwise(F.lit(0)).alias("tie"),
+                  F.lit(None).cast("double").alias("pv"), q_other.alias("qv"))
     w = Window.partitionBy(*group).orderBy(F.col("k").desc(), F.col("tie")) \
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scored = p.unionByName(q).withColumn("best_py", F.max("py").over(w))
-    return scored.where(F.col("qy").isNotNull() & (F.col("qy") - F.col("best_py") <= d)).select(*group)
+    scored = p.unionByName(q).withColumn("best", F.max("pv").over(w))
+    return scored.where(F.col("qv").isNotNull() & (F.col("qv") - F.col("best") <= d)).select(*group)
