@@ -13,7 +13,7 @@ words are fingerprinted by their whole word sequence, and documents by all
 runs of those few lengths.
 
 The fingerprints of the benchmark are counted first and broadcast up to
-``BROADCAST_ROWS`` rows of 24 bytes; beyond that the join shuffles both sides.
+``sizes.BROADCAST_ROWS`` rows; beyond that the join shuffles both sides.
 
 Defined results: null and wordless texts have no words and no hits; rows equal
 in ``doc_id`` and text are reported once; items with the same words each count; an empty benchmark hits nothing.
@@ -24,13 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.llm.sizes import small
 from treeline.llm.wordexpr import bind
 from treeline.session import checkpoint_root
 
 WINDOW = 13
 GRAM = 8
 NEIGHBOURS = WINDOW - GRAM + 1
-BROADCAST_ROWS = 500_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -59,11 +59,6 @@ def _hashed(words: Column) -> Column:
     return F.transform(words, lambda x: F.xxhash64(x))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a side for broadcast once its counted size allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _window_rows(hashes: Column, lengths: list[int]) -> Column:
     """Every run of the given lengths as (length, window, at)."""
     def rows(length: int) -> Column:
@@ -108,15 +103,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> Da
     version = F.xxhash64("text").alias("version")
     marked = docs.select("doc_id", version, bind(_hashed(item_words(F.col("text"))), marks).alias("t")) \
         .select("doc_id", "version", "t.n_words", F.explode_outer("t.marks").alias("mark"))
-    searched = marked.join(_small(known), F.col("mark") == F.col("known"), "left") \
+    searched = marked.join(small(known), F.col("mark") == F.col("known"), "left") \
         .groupBy("doc_id", "version", "n_words").agg(F.count("known").alias("shared")).checkpoint()
 
     suspects = searched.where(F.col("shared") > 0).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
     spans = docs.select("doc_id", "text", version).join(
-        _small(suspects), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))) \
+        small(suspects), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))) \
         .select("doc_id", "version", F.explode(bind(
             _hashed(item_words(F.col("text"))), lambda h: _window_rows(h, lengths))).alias("w")) \
-        .select("doc_id", "version", "w.*").join(_small(windows), ["length", "window"])
+        .select("doc_id", "version", "w.*").join(small(windows), ["length", "window"])
     found = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
         _covered(F.collect_set(F.struct("at", "length"))).alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"))
