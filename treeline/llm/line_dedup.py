@@ -12,7 +12,7 @@ join back is an ordinary one, whose large partitions adaptive execution splits.
 
 Defined results: a null text stays null; documents of fewer than three lines
 with words are unchanged; rows equal in ``doc_id`` and text count as one
-document and get the same result; all other columns pass through untouched;
+document and get the same result; all other columns pass through, but one named ``n_removed`` is replaced;
 a document whose every line occurred earlier keeps its row with an empty text.
 """
 
@@ -57,17 +57,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus ``n_removed`` (lines taken out)."""
-    repeats = repeated_lines(docs).withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_doc"))
-                       & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
+    repeats = repeated_lines(docs).toDF("_repeat_doc", "_repeat_version", "_repeat_lines")
+    docs = docs.drop("n_removed")
+    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_repeat_doc"))
+                       & (F.xxhash64(docs["text"]) == F.col("_repeat_version")), "left")
 
     def rest(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeat_lines"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    cut = F.when(F.col("removed").isNull(), docs["text"]).otherwise(bind(F.split(docs["text"], "\n"), rest))
+    cut = F.when(F.col("_repeat_lines").isNull(), docs["text"]).otherwise(bind(F.split(docs["text"], "\n"), rest))
     return joined.select(*[cut.alias("text") if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
+                         F.coalesce(F.size("_repeat_lines"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,9 +47,20 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each row's words start (one more entry than rows)."""
-    inside = _IN_WORD[data]
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the last byte of every word."""
+    after = np.zeros(len(data) + 1, bool)
+    after[:-1] = _IN_WORD[data]
+    after[offsets] = False
+    return _IN_WORD[data] & ~after[1:]
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, letters_of: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each row's words start (one more entry than rows).
+
+    ``letters_of`` marks the byte values that belong to words.
+    """
+    inside = letters_of[data]
     before = np.empty(len(data) + 1, bool)
     before[0] = before[-1] = False
     before[1:] = inside
