@@ -65,6 +65,8 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = MA
         if current == previous:
             break
         previous = current
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labelled = e.select(*keys, F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = e.select(*keys, F.col("dst").alias("node"), F.col("dst").alias("component"))
     return labelled.unionByName(roots).groupBy(*keys, "node").agg(F.min("component").alias("component"))

@@ -18,16 +18,19 @@ from treeline.functions.codes import repaired_code
 from treeline.functions.timefmt import acquired_at, micros_between
 from treeline.operators.spatial import POINT_CELL_DEG, cell_of, covered_by, explode_extent, usable_point
 from treeline.plans.boxes import build_forest_boxes
-from treeline.sources.tables import FIRE_NAMES, TABLE_SCHEMAS
+from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, TABLE_SCHEMAS
 
 LATE_DAYS = 30
+LATE_SCHEMA = T.StructType([*FIRE_SCHEMA.fields, T.StructField("delay_days", T.DoubleType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("code", T.StringType()),
+                              T.StructField("fires", T.LongType())])
 _DAY_MICROS = 86_400_000_000
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream ``<base_dir>/<name>.parquet`` files of one table, with its declared schema."""
+    """Stream the table ``<base_dir>/<name>.parquet``, one file or a folder of files, with its declared schema."""
     return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir))
+            .parquet(f"{base_dir.rstrip('/')}/{name}.parquet*"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,20 +39,14 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_writer(out: str, partition_by=("year",)):
-    """``foreachBatch`` function writing each batch to its own folder, replaced on replay."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{out}/batch={batch_id}")
-    return write
+def _prepare(spark: SparkSession, out: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+    """Create the folder of a batch table, so that it can be read before or without any row."""
+    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{out}/batch=-1")
 
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame:
-    """All batch folders written by :func:`_batch_writer`, without the batch column."""
-    df = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
-    return df.drop("batch")
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batch folders below ``out``; none if every batch was empty."""
+    return spark.read.schema(schema).option("basePath", out).parquet(f"{out}/batch=*").select(*schema.names)
 
 
 # --- fire flags ---------------------------------------------------------------------
@@ -114,23 +111,20 @@ def daily_counts_batch(out_counts: str, out_late: str, late_days: int = LATE_DAY
 
 def run_daily_fire_counts(spark: SparkSession, base_dir: str, out_counts: str, out_late: str,
                           checkpoint: str, late_days: int = LATE_DAYS) -> None:
+    _prepare(spark, out_counts, COUNTS_SCHEMA)
+    _prepare(spark, out_late, LATE_SCHEMA, ("year",))
     stream = read_stream(spark, base_dir, "fire_detections")
     _run(stream.writeStream.foreachBatch(daily_counts_batch(out_counts, out_late, late_days)), checkpoint)
 
 
 def daily_fire_counts(spark: SparkSession, out_counts: str) -> DataFrame:
     """Current daily counts: the per-batch partial counts summed per (day, code)."""
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("code", T.StringType()),
-                           T.StructField("fires", T.LongType())])
-    try:
-        parts = read_batches(spark, out_counts)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema)
+    parts = read_batches(spark, out_counts, COUNTS_SCHEMA)
     return parts.groupBy("day", "code").agg(F.sum("fires").cast("long").alias("fires"))
 
 
 def late_fires(spark: SparkSession, out_late: str) -> DataFrame:
-    return read_batches(spark, out_late).select(*FIRE_NAMES, "delay_days")
+    return read_batches(spark, out_late, LATE_SCHEMA)
 
 
 # --- granule status ------------------------------------------------------------------
@@ -159,17 +153,18 @@ def stream_granule_status(spark: SparkSession, base_dir: str, out: str, checkpoi
 # --- exact-duplicate removal ------------------------------------------------------------
 
 def stream_dedupe_fires(spark: SparkSession, base_dir: str, out: str, checkpoint: str,
-                        lateness: str = "0 seconds") -> DataFrame:
+                        lateness: str | None = None) -> DataFrame:
     """Emit each distinct fire row once as rows arrive.
 
-    The de-duplication key is the whole row, ``loaded_at`` included, and the
-    watermark is on ``loaded_at``: copies share their arrival stamp, so a
-    key's state can be dropped as soon as the watermark passes it. Rows are
-    expected in arrival (``loaded_at``) order; ``lateness`` allows for
-    disorder.
+    The whole row is the key, ``loaded_at`` included, and by default every key
+    is remembered, so rows may arrive in any order. Where arrival is known to
+    be nearly in ``loaded_at`` order, ``lateness`` bounds the remembered keys;
+    rows later than that are dropped.
     """
     stream = read_stream(spark, base_dir, "fire_detections")
-    deduped = stream.withWatermark("loaded_at", lateness).dropDuplicates(FIRE_NAMES)
+    if lateness is not None:
+        stream = stream.withWatermark("loaded_at", lateness)
+    deduped = stream.dropDuplicates(FIRE_NAMES)
     _run(deduped.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out).select(*FIRE_NAMES)
 
@@ -183,15 +178,14 @@ def stream_box_ingest(spark: SparkSession, base_dir: str, out: str, done: str, c
     if the batch is replayed), and only then are the batch's granules
     appended to the done table.
     """
-    box_cols = ["year", "granule_id", "row", "col_start", "col_end", "xmin", "ymin", "xmax", "ymax", "tree_cover"]
-
     def step(batch: DataFrame, batch_id: int) -> None:
         build_forest_boxes(batch).write.mode("overwrite").partitionBy("year").parquet(f"{out}/batch={batch_id}")
         (batch.select("year", "granule_id").distinct().withColumn("batch", F.lit(batch_id))
               .write.mode("append").parquet(done))
 
+    _prepare(spark, out, BOX_SCHEMA, ("year",))
     _run(read_stream(spark, base_dir, "tile_rows").writeStream.foreachBatch(step), checkpoint)
-    return read_batches(spark, out).select(*box_cols)
+    return read_batches(spark, out, BOX_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
