@@ -31,14 +31,13 @@ def _ordered(raw: np.ndarray) -> np.ndarray:
 def fit(grades: np.ndarray, columns: np.ndarray, bounds: np.ndarray) -> CumulativeLink:
     """Fit on documents given as feature columns with row starts; grades are 0..K."""
     levels = int(max(grades.max(initial=0), 1))
-    used, columns, bounds = text_features.frequent(columns, bounds)
+    used, columns, owner = text_features.frequent(columns, bounds)
     size, n = len(used), max(len(grades), 1)
     above = (grades[:, None] > np.arange(levels)).astype(np.float64)
-    owner = np.repeat(np.arange(len(grades)), np.diff(bounds))
 
     def gradient(x: np.ndarray) -> np.ndarray:
         w, cuts = x[:size], _ordered(x[size:])
-        score = text_features.row_sums(w[columns], bounds)
+        score = np.bincount(owner, w[columns], len(grades))
         error = 1 / (1 + np.exp(np.clip(cuts - score[:, None], -50, 50))) - above
         by_cut = -error.sum(axis=0) / n
         raw = np.concatenate([[by_cut.sum()], np.exp(x[size + 1:]) * np.cumsum(by_cut[::-1])[::-1][1:]])

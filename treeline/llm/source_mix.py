@@ -43,14 +43,13 @@ TARGETS = {"plain": 0.97, "junk": 0.01, "toxic": 0.02}
 
 def fit_domains(labels: np.ndarray, columns: np.ndarray, bounds: np.ndarray, domains: int) -> tuple[np.ndarray, np.ndarray]:
     """Softmax weights (features x domains) and biases."""
-    used, columns, bounds = text_features.frequent(columns, bounds)
+    used, columns, owner = text_features.frequent(columns, bounds)
     size, n = len(used), max(len(labels), 1)
-    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
     truth = np.eye(domains)[labels]
 
     def gradient(x: np.ndarray) -> np.ndarray:
         table = x.reshape(size + 1, domains)
-        score = text_features.row_sums(table[columns], bounds) + table[-1]
+        score = np.stack([np.bincount(owner, w[columns], len(labels)) for w in table[:-1].T], axis=1) + table[-1]
         chance = np.exp(score - score.max(axis=1, keepdims=True))
         error = (chance / chance.sum(axis=1, keepdims=True) - truth) / n
         parts = [np.append(np.bincount(columns, e[owner], size), e.sum()) for e in error.T]

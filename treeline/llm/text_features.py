@@ -76,11 +76,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
 
 def frequent(columns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of at least ``LEAST_DOCS`` documents: their columns, the rows renumbered to them, and new row starts."""
+    """Features of at least ``LEAST_DOCS`` documents: their columns, then each occurrence's number among them and its row."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     chosen = (np.bincount(columns, minlength=DIMENSIONS) >= LEAST_DOCS)[columns]
     used, numbered = np.unique(columns[chosen], return_inverse=True)
-    return used, numbered, np.searchsorted(owner[chosen], np.arange(len(bounds)))
+    return used, numbered.astype(np.int32), owner[chosen].astype(np.int32)
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
