@@ -43,7 +43,7 @@ def fit(grades: np.ndarray, columns: np.ndarray, bounds: np.ndarray) -> Cumulati
         raw = np.concatenate([[by_cut.sum()], np.exp(x[size + 1:]) * np.cumsum(by_cut[::-1])[::-1][1:]])
         return np.concatenate([np.bincount(columns, error.sum(axis=1)[owner], size) / n, raw])
 
-    penalty = np.append(np.full(size, text_features.PENALTY), np.zeros(levels))
+    penalty = np.append(np.full(size, text_features.PENALTY / np.sqrt(n)), np.zeros(levels))
     x = text_features.descend(gradient, np.zeros(size + levels), penalty)
     weights = np.zeros(text_features.DIMENSIONS)
     weights[used] = x[:size]

@@ -55,7 +55,7 @@ def fit_domains(labels: np.ndarray, columns: np.ndarray, bounds: np.ndarray, dom
         parts = [np.append(np.bincount(columns, e[owner], size), e.sum()) for e in error.T]
         return np.stack(parts, axis=1).ravel()
 
-    penalty = np.full((size + 1, domains), text_features.PENALTY)
+    penalty = np.full((size + 1, domains), text_features.PENALTY / np.sqrt(n))
     penalty[-1] = 0
     table = text_features.descend(gradient, np.zeros((size + 1) * domains), penalty.ravel(), steps=120).reshape(-1, domains)
     weights = np.zeros((text_features.DIMENSIONS, domains))

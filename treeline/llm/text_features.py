@@ -24,7 +24,8 @@ DIMENSIONS = 1 << 18
 SAMPLE_ROWS = 12_000
 # A feature gets a weight only if it occurs in so many sample documents.
 LEAST_DOCS = 3
-PENALTY = 5e-4
+# Price of a weight, divided by the root of the sample size: chance agreement shrinks as fast.
+PENALTY = 0.05
 
 _LETTER = np.zeros(256, bool)
 _LETTER[48:58] = _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
