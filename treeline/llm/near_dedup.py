@@ -18,8 +18,9 @@ with the smallest id is kept.
    chance collisions; pairs that could reach the limit are confirmed on full
    shingle sets.
 5. Documents that are still in another component than the rest of their bucket
-   are settled exactly. Shingles that no other such document has bound the
-   overlap that one can reach, and only pairs within that bound are confirmed.
+   are settled exactly. Their shingles that another such document has are
+   counted in ``PARTS`` hash ranges; the smaller counts of two documents bound
+   their overlap, and only pairs whose bound allows a link are confirmed.
 
 Defined results: a null text or one without words has an empty set, is linked
 with nothing and kept; fewer than five words make one shingle; rows that share
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.llm import shingles
@@ -44,6 +45,7 @@ from treeline.session import checkpoint_root
 BUCKETS = 128
 BAND = 4
 FEW = 6
+PARTS = 32
 MANTISSA = 10
 # A sketch of 128 registers estimates a similarity to within 0.15 but once in 20,000 pairs.
 SLACK = 0.15
@@ -138,7 +140,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _private_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in shingles.text_slices(batch.column("text")):
             values, starts = shingles.shingle_sets(data, offsets)
@@ -187,20 +189,29 @@ def _left_over(linker: _Linker, buckets: DataFrame, groups: DataFrame, reps: Dat
         F.max_by("component", F.struct("weight", "doc")).alias("main")).where(F.col("low") != F.col("high"))
     rest = labelled.join(mixed.select("key", "main"), "key").checkpoint()
     texts = linker.texts_of(rest.select(F.col("doc").alias("doc_id")).distinct().checkpoint())
-    own = texts.mapInArrow(_private_sizes, "doc long, shingle long").groupBy("shingle") \
-        .agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where(F.col("n") == 1) \
-        .groupBy("doc").agg(F.count(F.lit(1)).alias("own"))
-    # 100 * both >= 75 * union bounds the other set's size, as both <= n - own.
-    size = F.col("n_shingles")
-    bounded = reps.select(F.col("doc_id").alias("doc"), "n_shingles").join(own, "doc", "left").select(
-        "doc", size.alias("n"), F.floor((175 * (size - F.coalesce("own", F.lit(0))) - 75 * size) / 75).alias("most")) \
-        .where(100 * F.col("most") >= 75 * F.col("n"))
-    rows = rest.join(bounded, "doc").select("key", "doc", "component", "main", "n", "most").checkpoint()
-    outside = rows.where(F.col("component") != F.col("main")).drop("main")
-    mates = rows.drop("main").toDF("key", "doc2", "component2", "n2", "most2")
+    rows = texts.mapInArrow(_shingle_rows, "doc long, shingle long")
+
+    def by_part(df: DataFrame, name: str) -> DataFrame:
+        part = F.pmod("shingle", F.lit(PARTS))
+        return df.groupBy("doc").agg(*[F.count(F.when(part == k, 1)).alias(f"{name}{k}") for k in range(PARTS)])
+
+    own = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where(F.col("n") == 1)
+    both = by_part(rows, "all").join(by_part(own, "own"), "doc", "left")
+    open_parts = F.array(*[(F.col(f"all{k}") - F.coalesce(f"own{k}", F.lit(0))).cast("int") for k in range(PARTS)])
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda a, x: a + x)
+
+    # Linked sets of sizes n and m share at least 3/7 of n + m, and m is at least 3/4 of n.
+    fits = reps.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n")) \
+        .join(both.select("doc", open_parts.alias("parts")), "doc").where(100 * total(F.col("parts")) >= 75 * F.col("n"))
+    placed = rest.join(fits, "doc").select("key", "component", "main", *fits.columns).checkpoint()
+    outside = placed.where(F.col("component") != F.col("main")).drop("main")
+    mates = placed.drop("main").withColumnsRenamed({c: f"{c}_2" for c in ("doc", "component", "n", "parts")})
+    shared = total(F.zip_with("parts", "parts_2", lambda x, y: F.least(x, y)))
     return outside.join(mates, "key").where(
-        (F.col("component") != F.col("component2")) & (F.col("n2") <= F.col("most")) & (F.col("n") <= F.col("most2"))) \
-        .select(*_ordered("doc", "doc2")).distinct()
+        (F.col("component") != F.col("component_2")) & (175 * shared >= 75 * (F.col("n") + F.col("n_2")))) \
+        .select(*_ordered("doc", "doc_2")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
