@@ -1,9 +1,12 @@
 """Jobs over a folder of input tables, one function per published result.
 
 Each function takes a SparkSession and the folder holding the input tables
-(``<base_dir>/<table>.parquet``) and returns a lazy DataFrame: nothing runs
-until the caller writes or collects it. Inputs are read with explicit
-schemas, so column pruning and filter pushdown reach the Parquet scans.
+(``<base_dir>/<table>.parquet``) and returns a DataFrame. Inputs are read with
+explicit schemas, so column pruning and filter pushdown reach the Parquet scans.
+
+Forest boxes and outline pieces are stored below ``spark.checkpoint.dir`` by the
+first job of a session that needs them. Later jobs read the stored tables for as
+long as the files they were made from stay the same.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from treeline.plans import countries, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
 from treeline.plans import clusters, models
 from treeline.session import scratch_path
-from treeline.sources.sinks import read_back_csv, write_year_csv
-from treeline.sources.tables import read_table
+from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
+from treeline.sources.tables import read_table, table_version
 from treeline.streaming import jobs as streams
 
 
@@ -28,26 +31,34 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _boxes(spark, base_dir):
-    return box_plans.build_forest_boxes(_t(spark, base_dir, "tile_rows"))
+    """The stored box table of the folder's scanlines."""
+    return _stored(spark, base_dir, "tile_rows", lambda lines: box_plans.ingest_forest_boxes(
+        spark, lines, scratch_path(spark, "boxes")))
 
 
 def _fires(spark, base_dir):
     return _t(spark, base_dir, "fire_detections")
 
 
-_PIECES: dict = {}
+_STORED: dict = {}
 
 
-def _pieces(spark, base_dir):
-    """Outline pieces, cut once per session and folder and kept cached.
+def _stored(spark, base_dir, name, store):
+    """What ``store`` made of a table, made anew when the table's files have changed."""
+    key = (spark.sparkContext.applicationId, base_dir, name)
+    version = table_version(spark, base_dir, name)
+    if _STORED.get(key, (None,))[0] != version:
+        _STORED[key] = version, store(_t(spark, base_dir, name))
+    return _STORED[key][1]
 
-    The outline table is small and fixed (it does not grow with the data),
-    so its pieces are computed once and reused by every job of the session.
-    """
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _PIECES:
-        _PIECES[key] = countries.prepare_country_pieces(_t(spark, base_dir, "country_shapes")).cache()
-    return _PIECES[key]
+
+def _pieces(spark, base_dir):
+    """The stored pieces of the folder's country outlines."""
+    def store(shapes):
+        path = scratch_path(spark, "country-pieces")
+        countries.prepare_country_pieces(shapes).write.parquet(path)
+        return spark.read.parquet(path)
+    return _stored(spark, base_dir, "country_shapes", store)
 
 
 def _flagged(spark, base_dir):
@@ -104,7 +115,9 @@ def ingest_year_report(spark, base_dir):
 
 
 def resume_box_ingest(spark, base_dir):
-    return box_plans.resume_box_ingest(_t(spark, base_dir, "tile_rows"), _t(spark, base_dir, "granule_log"))
+    """Extract and store the boxes of the granules that the processing log does not mark done."""
+    return box_plans.ingest_forest_boxes(spark, _t(spark, base_dir, "tile_rows"), scratch_path(spark, "resumed-boxes"),
+                                         skip=box_plans.done_granules(_t(spark, base_dir, "granule_log")))
 
 
 def decode_scanlines(spark, base_dir):
@@ -202,7 +215,8 @@ def forest_area_by_country(spark, base_dir):
 
 
 def merge_forest_areas(spark, base_dir):
-    return countries.merge_forest_areas(forest_area_by_country(spark, base_dir))
+    areas = countries.merge_forest_areas(forest_area_by_country(spark, base_dir))
+    return materialize_year(areas, scratch_path(spark, "forest-areas")).select(*areas.columns)
 
 
 def corrected_forest_areas(spark, base_dir):
@@ -257,10 +271,24 @@ def forest_cover_by_year(spark, base_dir):
                                        _t(spark, base_dir, "country_shapes"), _pieces(spark, base_dir))
 
 
+def report_files(spark, base_dir):
+    """Write each year's report and its unmatched names as delimited files, and read their records back."""
+    path = scratch_path(spark, "report-files")
+    in_report = F.col("year").isin(*report.REPORT_YEARS)
+    report.write_report_files(
+        forest_cover_by_year(spark, base_dir), unmatched_report_names(spark, base_dir).where(in_report),
+        _fires(spark, base_dir).where(in_report).select("year"), path)
+    return report.read_report_files(spark, path)
+
+
 # --- fire rows -------------------------------------------------------------------
 
 def load_fire_files(spark, base_dir):
-    return fire_rows.with_validity(_fires(spark, base_dir))
+    return fire_rows.store_fire_rows(_fires(spark, base_dir), scratch_path(spark, "fire-rows"))
+
+
+def removed_duplicates_per_year(spark, base_dir):
+    return fire_rows.removed_duplicates_per_year(_fires(spark, base_dir))
 
 
 def dedupe_fire_rows(spark, base_dir):
@@ -342,11 +370,13 @@ def granule_footprints(spark, base_dir):
 # --- files and models ---------------------------------------------------------------------
 
 def export_flagged_fires(spark, base_dir):
-    """Write flagged fires as one CSV file per year below the checkpoint root, and read them back."""
+    """Store the ids of fires in forest by year, write the flagged fires as one CSV file per year and read those back."""
     out = scratch_path(spark, "flagged-fires")
-    flagged = _flagged(spark, base_dir)
-    write_year_csv(flagged, out)
-    return read_back_csv(spark, out, flagged.columns)
+    fires = _fires(spark, base_dir)
+    ids = materialize_year(distinct_fire_ids(spark, base_dir), f"{out}/matches")
+    flagged = fire_plans.flag_fires(fires, ids).select(*fires.columns, fire_plans.FLAG)
+    write_year_csv(flagged, f"{out}/files")
+    return read_back_csv(spark, f"{out}/files", flagged.columns)
 
 
 def fire_confidence_model(spark, base_dir):

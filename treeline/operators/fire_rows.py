@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.timefmt import acquired_at, micros_between
 from treeline.operators.quantiles import exact_quantiles
+from treeline.sources.sinks import materialize_year
 
 LATE_HOURS = 168.0
 
@@ -18,16 +19,22 @@ def with_validity(fires: DataFrame) -> DataFrame:
     return fires.withColumn("valid", F.coalesce(ok, F.lit(False)))
 
 
+def store_fire_rows(fires: DataFrame, path: str) -> DataFrame:
+    """Store fire rows with their validity by year, and the unusable ones again in a quarantine table beside them."""
+    checked = with_validity(fires)
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{path}/quarantine")
+    return materialize_year(checked, f"{path}/rows").select(*checked.columns)
+
+
 def dedupe_fire_rows(fires: DataFrame) -> DataFrame:
     """One row per distinct fire row; NULLs equal, floats compared as stored."""
     return fires.distinct()
 
 
-def removed_duplicates_per_year(fires: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Rows removed by de-duplication, per year (two small aggregates joined)."""
-    a = fires.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
-    b = deduped.groupBy("year").agg(F.count(F.lit(1)).alias("kept"))
-    return a.join(b, "year").select("year", (F.col("rows") - F.col("kept")).alias("removed"))
+def removed_duplicates_per_year(fires: DataFrame) -> DataFrame:
+    """Rows per year and how many of them :func:`dedupe_fire_rows` removes as repeats."""
+    versions = fires.groupBy(*fires.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy("year").agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("removed"))
 
 
 def fire_index_conflicts(fires: DataFrame) -> DataFrame:

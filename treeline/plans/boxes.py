@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from treeline.operators import granules, raster
+from treeline.sources.tables import BOX_SCHEMA, read_if_present
 
 BOX_COLUMNS = ["year", "granule_id", "row", "col_start", "col_end",
                "xmin", "ymin", "xmax", "ymax", "tree_cover"]
+# One row per finished granule of a stored box table.
+MARK_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("granule_id", T.LongType()),
+    T.StructField("pixels", T.LongType()), T.StructField("forest_pixels", T.LongType()),
+    T.StructField("boxes", T.LongType()), T.StructField("run", T.StringType()),
+])
 
 
 def build_forest_boxes(scanlines: DataFrame, done: DataFrame | None = None) -> DataFrame:
@@ -52,11 +62,6 @@ def done_granules(log: DataFrame) -> DataFrame:
                .select("year", "granule_id").distinct())
 
 
-def resume_box_ingest(scanlines: DataFrame, log: DataFrame) -> DataFrame:
-    """Boxes of every granule not yet done according to the processing log."""
-    return build_forest_boxes(scanlines, done=done_granules(log))
-
-
 def ingest_year_report(completeness: DataFrame, stats: DataFrame, done: DataFrame) -> DataFrame:
     """One line per year of a box-ingest run: the download gate, the work found and what is left.
 
@@ -88,33 +93,43 @@ def ingest_year_report(completeness: DataFrame, stats: DataFrame, done: DataFram
         finished.alias("granules_done"), (n_granules - finished).alias("granules_to_run"))
 
 
-def ingest_forest_boxes(spark: SparkSession, scanlines: DataFrame, box_path: str, done_path: str) -> DataFrame:
-    """Incremental, restartable box extraction.
+def stored_boxes(spark: SparkSession, store: str) -> DataFrame:
+    """The boxes of all finished runs below ``store``; what a stopped run left behind is not among them."""
+    marks = read_if_present(spark, f"{store}/granules", MARK_SCHEMA)
+    runs = [r.run for r in marks.select("run").distinct().collect()]
+    if not runs:
+        return spark.createDataFrame([], BOX_SCHEMA)
+    return spark.read.schema(BOX_SCHEMA).option("basePath", f"{store}/boxes") \
+        .parquet(*[f"{store}/boxes/run={run}" for run in runs]).select(*BOX_COLUMNS)
 
-    1. Granules listed in the done table are skipped.
-    2. The remaining granules' boxes are written partitioned by
-       ``(year, granule_id)`` with dynamic partition overwrite, so partial
-       output of an interrupted granule is replaced, never added to.
-    3. Only then are the granules appended to the done table.
 
-    A rerun therefore adds no rows. Returns the whole stored box table.
+def ingest_forest_boxes(spark: SparkSession, scanlines: DataFrame, store: str, skip: DataFrame | None = None,
+                        completeness: DataFrame | None = None) -> DataFrame:
+    """Add the boxes of new granules to a stored box table; returns the whole table.
+
+    1. Granules that an earlier run finished, or that ``skip`` lists, are left
+       out. With ``completeness`` (``year``, ``ok``), so are years whose
+       downloads are not complete.
+    2. The other granules' boxes go to a new folder of this run, by year.
+    3. Only then are the granules recorded as done, in one file, with the pixels
+       read and boxes found in each.
+
+    Boxes count once their granules are recorded. A run that stops earlier leaves
+    a folder that nobody reads, and the next run starts those granules again.
     """
-    try:
-        done = spark.read.parquet(done_path)
-    except Exception:  # first run: no done table yet
-        done = None
-    boxes = build_forest_boxes(scanlines, done=done)
-    lines = raster.tree_cover_scanlines(scanlines).select("year", "granule_id").distinct()
-    if done is not None:
-        lines = lines.join(done, ["year", "granule_id"], "left_anti")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        boxes.write.mode("overwrite").partitionBy("year", "granule_id").parquet(box_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    lines.write.mode("append").parquet(done_path)
-    return spark.read.parquet(box_path).select(*BOX_COLUMNS)
+    done = read_if_present(spark, f"{store}/granules", MARK_SCHEMA).select("year", "granule_id")
+    if skip is not None:
+        done = done.union(skip.select("year", "granule_id"))
+    done = done.distinct().toDF("_year", "_granule")
+    lines = scanlines.join(done, F.col("year").eqNullSafe(F.col("_year"))
+                           & F.col("granule_id").eqNullSafe(F.col("_granule")), "left_anti")
+    if completeness is not None:
+        lines = lines.join(completeness.where("ok").select("year").distinct(), "year", "left_semi")
+    run = f"r{uuid.uuid4().hex}"
+    build_forest_boxes(lines).write.partitionBy("year").parquet(f"{store}/boxes/run={run}")
+    marks = granule_stats(lines).withColumn("run", F.lit(run))
+    marks.select(*MARK_SCHEMA.names).repartition(1).write.mode("append").parquet(f"{store}/granules")
+    return stored_boxes(spark, store)
 
 
 # Reference SQL (DuckDB) for the oracle tests; see treeline.operators.raster.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.codes import drop_unassigned_iso, is_valid_code, repaired_code
@@ -112,6 +112,48 @@ def forest_cover_report(fires: DataFrame, boxes: DataFrame, shapes: DataFrame, p
     return forest_cover_by_year(fires, boxes, shapes, pieces, [year])
 
 
+def _delimited(columns: list[str]) -> Column:
+    """One record of the report files: a field is quoted only where it must be, and null is an empty field."""
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
+def write_report_files(report: DataFrame, unmatched: DataFrame, years: DataFrame, path: str) -> None:
+    """Write ``<path>/year=<y>/file=report`` and ``file=unmatched`` for each of ``years``, replacing those years' files.
+
+    Each holds a header and then its records by code, name and area. A file is
+    put together as one row: a year has as many records as country names.
+    """
+    order = ["iso_a2", "full_name", "total_sqkm"]
+    names = unmatched.withColumn("total_sqkm", F.lit(None).cast("double"))
+    parts = []
+    for file, rows, columns in (("report", report, REPORT_COLUMNS), ("unmatched", names, REPORT_COLUMNS[:3])):
+        records = rows.groupBy("year").agg(
+            F.sort_array(F.collect_list(F.struct(*order, _delimited(columns).alias("text"))))["text"].alias("records"))
+        header = F.array(F.lit(",".join(columns)))
+        body = F.coalesce("records", F.array().cast("array<string>"))
+        parts.append(years.select("year").distinct().join(records, "year", "left").select(
+            "year", F.lit(file).alias("file"), F.array_join(F.concat(header, body), "\n").alias("value")))
+    parts[0].union(parts[1]).repartition("year", "file").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "file").text(path)
+
+
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the files below ``path`` as written, with its fields read back."""
+    files = spark.read.schema("value string, year int, file string").text(path, wholetext=True)
+    # A record ends at a line feed outside quotes.
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'), 1)
+    fields = ("iso_a2 string, full_name string, year int, forests_sqkm double, total_sqkm double, "
+              "percentage_forest_cover double")
+    rows = files.select("year", "file", F.posexplode(records).alias("record", "text")).withColumn(
+        "_f", F.when(F.col("record") > 0, F.from_csv("text", fields, {"escape": '"', "multiLine": "true"})))
+    return rows.select("year", "file", "record", "text",
+                       *[F.col(f"_f.{c}").alias(c) for c in REPORT_COLUMNS if c != "year"])
+
+
 # Reference SQL (DuckDB) for the oracle tests.
 REPORT_COUNTRY_NAMES_SQL = """
 SELECT DISTINCT year, CASE WHEN full_names = 'Namibia' THEN 'NA' ELSE country END AS iso_a2, full_names AS full_name

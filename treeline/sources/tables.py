@@ -6,6 +6,9 @@ schema inference and every downstream job sees stable types.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +102,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str, balance: bool = Tr
     return df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was stored there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def table_version(spark: SparkSession, base_dir: str, name: str) -> tuple:
+    """Changes whenever a file of the table does: from names, sizes and times, without reading any content."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(f"{base_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def balance_partitions(df: DataFrame) -> DataFrame:
     """Round-robin repartition only when the scan has fewer splits than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -107,8 +127,18 @@ def balance_partitions(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_fire_years(spark: SparkSession, files: dict[int, str]) -> DataFrame:
+    """Read one fire CSV file (or folder with one header) per year and put them together by column name.
+
+    Each year's header is its own, so files may order their columns differently
+    or lack some; columns that only some years have are null in the others.
+    """
+    years = [read_fire_csv(spark, path, year) for year, path in sorted(files.items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), years)
+
+
 def read_fire_csv(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """Read cleaned fire CSV files into the typed fire schema.
+    """Read a cleaned fire CSV file into the typed fire schema; :func:`read_fire_years` reads several.
 
     The first column is the row id whatever its header says. Known columns are
     cast with ``try_cast`` (a malformed value becomes NULL instead of failing
