@@ -187,3 +187,16 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, none, tmp_path):
     assert sorted(r.doc_id for r in got.collect()) == [1, 5, 10]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, str(tmp_path)).count() == 0
+
+
+def test_pipeline_stages_tell_texts_without_an_own_id_apart(spark, tmp_path):
+    junk, quote, copied = "two words", prose(31, 90), prose(32, 90)
+    rows = [(None, junk), (None, quote), (None, copied), (None, copied), (None, prose(33, 90)), (None, prose(34, 90)),
+            (7, junk), (7, quote + " more"), (7, prose(35, 90)), (7, prose(36, 90)), (8, copied + " end")]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t), "own") for i, t in rows], SCHEMA)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, quote)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(8, 1, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(None, prose(33, 90)), (None, prose(34, 90)), (7, prose(35, 90)), (7, prose(36, 90)),
+                                           (8, copied + " end")], key=str)
