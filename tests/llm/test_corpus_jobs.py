@@ -144,6 +144,14 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(rows.limit(0)).count() == 0
 
 
+def test_main_text_keeps_short_sections_and_headings_beside_the_longest():
+    long = "".join(f"<p>{prose(i, 60)}, and, so, on</p>" for i in range(5))
+    page = (f"<body><div class=menu>Home</div><div><h2>A heading</h2><div><div>{long}</div></div><h3>The end</h3>"
+            f"<div><p>{prose(9, 12)}</p></div><div><a href=/1>One link</a> <a href=/2>Another link</a></div></div></body>")
+    got = html_text.main_text(page).split("\n")
+    assert got == ["A heading", *[f"{prose(i, 60)}, and, so, on" for i in range(5)], "The end", prose(9, 12)]
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made-up ratings: 'awful' marks toxic texts and '!!' junk."""

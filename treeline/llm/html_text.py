@@ -3,7 +3,7 @@
 A page is parsed into its element tree. Blocks of text pass points for length
 and commas to the elements around them; an element's points are discounted by
 the share of its text that is links. The best element is the article, together
-with siblings that score well themselves. Menus, headers, footers, sidebars,
+with all that stands beside it and is not mostly links. Menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, styles and reader comments are left out by
 element name, role, class and id.
 
@@ -157,18 +157,24 @@ def main_text(html: str | None) -> str:
         if around.tag in ("article", "main"):
             best = around
         around = around.parent
-    least = max(10.0, 0.2 * score(best))
-    chosen = {best} | {e for e in scored if e.parent is best.parent and e.parent is not None and score(e) >= least}
+    # An element that only wraps the best one has the same text; what stands beside the wrapper is beside the article.
+    while best.tag not in ("article", "main") and best.parent is not None and best.parent.length == best.length:
+        best = best.parent
 
-    def belongs(e: _Element | None) -> bool:
-        while e is not None and e not in chosen:
+    def part(e: _Element | None) -> _Element | None:
+        """The best element or the sibling of it that holds ``e``; their parent for text directly in it."""
+        while e is not None and e is not best and e is not best.parent and e.parent is not best.parent:
             e = e.parent
-        return e is not None
-
-    # A paragraph beside the best element counts by itself if it reads like prose.
-    beside = best.parent
-    return "\n".join(text for owner, text, linked in blocks if belongs(owner) or (
-        owner.tag == "p" and owner.parent is beside and beside is not None and len(text) > 80 and linked < len(text) / 4))
+        return e
+
+    parts = [part(owner) for owner, _, _ in blocks]
+    sizes: dict[_Element | None, list[int]] = {}
+    for e, (_, text, linked) in zip(parts, blocks):
+        size = sizes.setdefault(e, [0, 0])
+        size[0] += len(text)
+        size[1] += linked
+    return "\n".join(text for e, (_, text, _) in zip(parts, blocks)
+                     if e is best or e is not None and 2 * sizes[e][1] <= sizes[e][0])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
