@@ -119,6 +119,17 @@ def test_repeated_passages(docs, none):
     assert passage_dedup.repeated_passages(none).count() == 0
 
 
+def test_passages_with_two_changed_words_are_found(spark):
+    rows = []
+    for i in range(600):
+        passage = prose(10_000 + i, 50).split()
+        rows.append((i, " ".join([prose(20_000 + i, 60), *passage, prose(30_000 + i, 60)])))
+        passage[16], passage[33] = "changed", "again"
+        rows.append((1000 + i, " ".join([prose(40_000 + i, 60), *passage, prose(50_000 + i, 60)])))
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got} >= {(1000 + i, i) for i in range(600)}
+
+
 def test_compact_windows_match_their_definition():
     runs = np.random.default_rng(3).integers(0, 1 << 50, 400).astype(np.uint64)
     starts = np.array([0, 150, 160, 400])
