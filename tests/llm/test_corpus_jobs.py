@@ -130,6 +130,16 @@ def test_passages_with_two_changed_words_are_found(spark):
     assert {(r.doc_id, r.first_doc_id) for r in got} >= {(1000 + i, i) for i in range(600)}
 
 
+def test_passages_made_of_lines_that_older_documents_have(spark):
+    rows = []
+    for i in range(100):
+        one, two = prose(60_000 + i, 25), prose(70_000 + i, 25)
+        for k, shared in enumerate([one, two, f"{one} {two}", f"{one} {two}"]):
+            rows.append((1000 * k + i, " ".join([prose(80_000 + 1000 * k + i, 60), shared, prose(90_000 + 1000 * k + i, 60)])))
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got} == {(3000 + i, 2000 + i) for i in range(100)}
+
+
 def test_compact_windows_match_their_definition():
     runs = np.random.default_rng(3).integers(0, 1 << 50, 400).astype(np.uint64)
     starts = np.array([0, 150, 160, 400])
