@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.codes import is_valid_code, repaired_code
-from treeline.operators import fire_rows, granules, raster, warp
+from treeline.operators import fire_rows, granules, places, raster, warp
 from treeline.plans import boxes as box_plans
-from treeline.plans import countries, fire_stats, raster_stats, report
+from treeline.plans import countries, cover, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
-from treeline.plans import clusters, models
+from treeline.plans import clusters, forest_loss, models
 from treeline.session import scratch_path
 from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
 from treeline.sources.tables import read_table, table_version
@@ -133,6 +133,10 @@ def build_forest_boxes_from_raw(spark, base_dir):
     return box_plans.build_forest_boxes(reproject_raster(spark, base_dir))
 
 
+def tree_cover_mosaic(spark, base_dir):
+    return places.tree_cover_mosaic(_t(spark, base_dir, "tile_rows"))
+
+
 def forest_density_by_cell(spark, base_dir):
     return fire_stats.forest_density_by_cell(_boxes(spark, base_dir))
 
@@ -192,6 +196,14 @@ def nearest_forest_distance(spark, base_dir):
     return fire_stats.nearest_forest_distance(_fires(spark, base_dir), _boxes(spark, base_dir))
 
 
+def tree_cover_at_fires(spark, base_dir):
+    return cover.tree_cover_at_fires(_fires(spark, base_dir), _t(spark, base_dir, "tile_rows"))
+
+
+def forest_loss_after_fire(spark, base_dir):
+    return forest_loss.forest_loss_after_fire(_fires(spark, base_dir), tree_cover_mosaic(spark, base_dir))
+
+
 # --- countries -----------------------------------------------------------------
 
 def prepare_country_pieces(spark, base_dir):
