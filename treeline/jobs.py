@@ -235,6 +235,10 @@ def corrected_forest_areas(spark, base_dir):
     return countries.corrected_forest_areas(_pieces(spark, base_dir), _boxes(spark, base_dir))
 
 
+def double_coverage_check(spark, base_dir):
+    return countries.double_coverage_check(_pieces(spark, base_dir), _boxes(spark, base_dir))
+
+
 def forest_area_change(spark, base_dir):
     return countries.forest_area_change(corrected_forest_areas(spark, base_dir))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from treeline.functions.codes import drop_unassigned_iso, patched_iso
 from treeline.functions.geodesy import clipped_area_sqkm, geodesic_shape_area_sqkm, z_of_lat
 from treeline.operators import polygons
+from treeline.operators.rectangles import without_overlap
 from treeline.operators.spatial import cell_of, explode_extent, usable_point
 
 # Grid for joins against country pieces. Pieces far from borders are large,
@@ -146,6 +147,19 @@ def corrected_forest_areas(pieces: DataFrame, boxes: DataFrame, cell_deg: float
     return correct_double_coverage(merge_forest_areas(forest_area_by_country(pieces, boxes, cell_deg)))
 
 
+def double_coverage_check(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE_CELL_DEG) -> DataFrame:
+    """Corrected forest area per (year, iso_a2) beside the ground that the boxes really cover there.
+
+    ``covered_sqkm`` counts ground under several boxes once and is never halved,
+    so ``ratio`` is 1 where halving is right: where every place is covered twice
+    in the years that are halved, and once in the others.
+    """
+    covered = merge_forest_areas(forest_area_by_country(pieces, without_overlap(boxes), cell_deg)) \
+        .withColumnRenamed("forests_sqkm", "covered_sqkm").where(F.col("covered_sqkm") > 0)
+    return corrected_forest_areas(pieces, boxes, cell_deg).join(covered, ["year", "iso_a2"]) \
+        .select("year", "iso_a2", "forests_sqkm", "covered_sqkm", (F.col("forests_sqkm") / F.col("covered_sqkm")).alias("ratio"))
+
+
 def forest_area_change(corrected: DataFrame) -> DataFrame:
     """Year-over-year change per code, via a self-join on ``year - 1`` (both sides small)."""
     prev = corrected.select("iso_a2", (F.col("year") + 1).alias("year"), F.col("forests_sqkm").alias("previous_sqkm"))
