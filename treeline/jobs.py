@@ -19,7 +19,7 @@ from treeline.operators import fire_rows, granules, places, raster, warp
 from treeline.plans import boxes as box_plans
 from treeline.plans import countries, cover, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
-from treeline.plans import clusters, forest_loss, models
+from treeline.plans import clusters, forest_loss, match_table, models
 from treeline.session import scratch_path
 from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
 from treeline.sources.tables import read_table, table_version
@@ -155,6 +155,15 @@ def distinct_fire_ids(spark, base_dir):
     return fire_plans.distinct_fire_ids(_fires(spark, base_dir), _boxes(spark, base_dir))
 
 
+def refresh_match_table(spark, base_dir):
+    """Store the fires in forest, then add the granules that so far exist only as raw scanlines."""
+    store = scratch_path(spark, "match-table")
+    fires, scanlines = _fires(spark, base_dir), _t(spark, base_dir, "tile_rows")
+    match_table.add_granules(spark, fires, scanlines, store, late=False)
+    late = match_table.late_scanlines(spark, _t(spark, base_dir, "granule_rows"), scanlines, f"{store}/warped")
+    return match_table.add_granules(spark, fires, late, store, late=True)
+
+
 def fires_in_forest(spark, base_dir):
     return _flagged(spark, base_dir)
 

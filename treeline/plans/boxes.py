@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +94,17 @@ def ingest_year_report(completeness: DataFrame, stats: DataFrame, done: DataFram
         finished.alias("granules_done"), (n_granules - finished).alias("granules_to_run"))
 
 
-def stored_boxes(spark: SparkSession, store: str) -> DataFrame:
-    """The boxes of all finished runs below ``store``; what a stopped run left behind is not among them."""
-    marks = read_if_present(spark, f"{store}/granules", MARK_SCHEMA)
-    runs = [r.run for r in marks.select("run").distinct().collect()]
-    if not runs:
+def finished_runs(spark: SparkSession, store: str) -> set[str]:
+    """The runs below ``store`` that have recorded their granules."""
+    return {r.run for r in read_if_present(spark, f"{store}/granules", MARK_SCHEMA).select("run").distinct().collect()}
+
+
+def stored_boxes(spark: SparkSession, store: str, runs: Iterable[str] | None = None) -> DataFrame:
+    """The boxes of the given or of all finished runs below ``store``; what a stopped run left behind is not among them."""
+    folders = [f"{store}/boxes/run={run}" for run in (finished_runs(spark, store) if runs is None else runs)]
+    if not folders:
         return spark.createDataFrame([], BOX_SCHEMA)
-    return spark.read.schema(BOX_SCHEMA).option("basePath", f"{store}/boxes") \
-        .parquet(*[f"{store}/boxes/run={run}" for run in runs]).select(*BOX_COLUMNS)
+    return spark.read.schema(BOX_SCHEMA).option("basePath", f"{store}/boxes").parquet(*folders).select(*BOX_COLUMNS)
 
 
 def ingest_forest_boxes(spark: SparkSession, scanlines: DataFrame, store: str, skip: DataFrame | None = None,
