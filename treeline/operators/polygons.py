@@ -43,11 +43,32 @@ def with_shape_id(shapes: DataFrame) -> DataFrame:
                   .withColumn("iso_a2", patched_iso()))
 
 
+def _cross_products(ring: Column) -> Column:
+    """For each edge of a ring both terms of its cross product, seen from the first vertex."""
+    origin = F.get(ring, 0)
+    pairs = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring)).alias("b"))
+    return F.transform(pairs, lambda p: F.struct(((p["a"]["x"] - origin["x"]) * (p["b"]["y"] - origin["y"])).alias("plus"),
+                                                 ((p["b"]["x"] - origin["x"]) * (p["a"]["y"] - origin["y"])).alias("minus")))
+
+
 def _ring_signed_area(ring: Column) -> Column:
     """Planar shoelace area of a closed ring in lon/lat (positive when counter-clockwise)."""
-    pairs = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring)).alias("b"))
-    return F.aggregate(pairs, F.lit(0.0),
-                       lambda acc, p: acc + (p["a"]["x"] * p["b"]["y"] - p["b"]["x"] * p["a"]["y"])) / 2.0
+    return F.aggregate(_cross_products(ring), F.lit(0.0), lambda acc, c: acc + (c["plus"] - c["minus"])) / 2.0
+
+
+def turn_rings(geom: Column) -> Column:
+    """Turn the first ring of every polygon counter-clockwise and the others clockwise.
+
+    A closed ring keeps its first vertex. One without area, but for rounding
+    errors, stays as it is.
+    """
+    def turned(ring: Column, ring_no: Column) -> Column:
+        area = _ring_signed_area(ring)
+        size = F.aggregate(_cross_products(ring), F.lit(0.0), lambda acc, c: acc + F.abs(c["plus"]) + F.abs(c["minus"]))
+        backwards = F.when(ring_no == 0, area < 0).otherwise(area > 0) & (F.abs(area) > 1e-14 * size)
+        return F.when(backwards, F.reverse(ring)).otherwise(ring)
+
+    return F.transform(geom, lambda polygon: F.transform(polygon, turned))
 
 
 def _closed(ring: Column) -> Column:

@@ -3,11 +3,11 @@
 from treeline.sources.sinks import materialize_year, read_back_csv, write_results_csv, write_year_csv
 from treeline.sources.tables import (
     BOX_SCHEMA, COUNTRY_SCHEMA, FIRE_SCHEMA, GT_SCHEMA, LOG_SCHEMA, SCANLINE_SCHEMA,
-    read_boundaries, read_fire_csv, read_fire_years, read_granule_listing, read_manifest_text, read_table,
+    load_country_outlines, read_fire_csv, read_fire_years, read_granule_listing, read_manifest_text, read_outline_features, read_table,
 )
 
 __all__ = [
     "BOX_SCHEMA", "COUNTRY_SCHEMA", "FIRE_SCHEMA", "GT_SCHEMA", "LOG_SCHEMA", "SCANLINE_SCHEMA",
-    "materialize_year", "read_back_csv", "read_boundaries", "read_fire_csv", "read_fire_years", "read_granule_listing",
-    "read_manifest_text", "read_table", "write_results_csv", "write_year_csv",
+    "load_country_outlines", "materialize_year", "read_back_csv", "read_fire_csv", "read_fire_years", "read_granule_listing",
+    "read_manifest_text", "read_outline_features", "read_table", "write_results_csv", "write_year_csv",
 ]

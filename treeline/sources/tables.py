@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from treeline.operators.polygons import turn_rings
+
 GT_SCHEMA = T.StructType([
     T.StructField("x0", T.DoubleType()), T.StructField("y0", T.DoubleType()),
     T.StructField("dx", T.DoubleType()), T.StructField("dy", T.DoubleType()),
@@ -165,34 +167,33 @@ def read_fire_csv(spark: SparkSession, path: str, year: int | None = None) -> Da
     return raw.select(*out, *extras)
 
 
-def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load country outlines as ``(name, iso_a2, iso_a3, featurecla, geom)``.
+def read_outline_features(spark: SparkSession, path: str) -> DataFrame:
+    """Country outlines as ``(name, iso_a2, iso_a3, featurecla, geom)`` from GeoJSON with one feature on each line.
 
-    ``fmt="geojson"`` reads line-delimited GeoJSON features whose geometry is a
-    Polygon or MultiPolygon; a Polygon is wrapped as a one-part MultiPolygon.
+    Properties are text as written, whether their names are in upper or lower
+    case: '-99' and 'NA' are codes like any other. A Polygon becomes a list of one.
+    Polygons, rings and vertices keep their order and their exact coordinates, but
+    rings are turned to run as this library expects (outlines as exported from
+    shapefiles run the other way round). ``geom`` is null for a feature of another type.
     """
-    if fmt == "parquet":
-        return spark.read.schema(COUNTRY_SCHEMA).parquet(path)
     feature = T.StructType([
         T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("geometry", T.StructType([
-            T.StructField("type", T.StringType()),
-            T.StructField("coordinates", T.StringType())])),
-    ])
+        T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())]))])
     raw = spark.read.schema(feature).json(path)
-    coords = F.col("geometry.coordinates")
-    multi = F.from_json(coords, "array<array<array<array<double>>>>")
-    single = F.from_json(coords, "array<array<array<double>>>")
-    nested = F.when(F.col("geometry.type") == "Polygon", F.array(single)).otherwise(multi)
-    to_points = F.transform(nested, lambda part: F.transform(part, lambda ring: F.transform(
+    coordinates, kind = F.col("geometry.coordinates"), F.col("geometry.type")
+    polygons = F.when(kind == "Polygon", F.array(F.from_json(coordinates, "array<array<array<double>>>"))) \
+        .when(kind == "MultiPolygon", F.from_json(coordinates, "array<array<array<array<double>>>>"))
+    vertices = F.transform(polygons, lambda polygon: F.transform(polygon, lambda ring: F.transform(
         ring, lambda xy: F.struct(F.get(xy, 0).alias("x"), F.get(xy, 1).alias("y")))))
-    props = F.col("properties")
-    return raw.select(
-        F.coalesce(props["NAME"], props["name"]).alias("name"),
-        F.coalesce(props["ISO_A2"], props["iso_a2"]).alias("iso_a2"),
-        F.coalesce(props["ISO_A3"], props["iso_a3"]).alias("iso_a3"),
-        F.coalesce(props["FEATURECLA"], props["featurecla"]).alias("featurecla"),
-        to_points.alias("geom"))
+    written = F.col("properties")
+    named = [F.coalesce(written[n.upper()], written[n]).alias(n) for n in ("name", "iso_a2", "iso_a3", "featurecla")]
+    return raw.select(*named, vertices.alias("geom")).withColumn("geom", turn_rings(F.col("geom")))
+
+
+def load_country_outlines(spark: SparkSession, features: str, base_dir: str) -> DataFrame:
+    """Store the outlines of a GeoJSON file as the table of ``base_dir`` that the country jobs read; replaces an earlier one."""
+    read_outline_features(spark, features).write.mode("overwrite").parquet(f"{base_dir.rstrip('/')}/country_shapes.parquet")
+    return read_table(spark, base_dir, "country_shapes")
 
 
 def read_granule_listing(spark: SparkSession, root: str) -> DataFrame:
