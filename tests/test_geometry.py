@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treeline.functions.geodesy import box_area_sqkm, clipped_area_sqkm, geodesic_shape_area_sqkm, region_area_sqkm
 from treeline.operators import polygons
 from treeline.plans import countries
-from treeline.sources.tables import read_table
+from treeline.sources.tables import COUNTRY_SCHEMA, read_table
 
 EDGE_T = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
@@ -111,6 +111,25 @@ def test_each_point_owned_by_one_piece_per_containing_shape(spark, shapes, piece
         assert i >= 400
 
 
+@pytest.mark.parametrize("max_vertices", [5, 6, 8])
+def test_inner_corners_on_a_cut_have_one_owner(spark, max_vertices):
+    outlines = {
+        "L": [[(0, 0), (4, 0), (4, 2), (2, 2), (2, 4), (0, 4)]],
+        "U": [[(0, 0), (3, 0), (3, 3), (2, 3), (2, 1), (1, 1), (1, 3), (0, 3)]],
+        "stairs": [[(0, 0), (4, 0), (4, 1), (3, 1), (3, 2), (2, 2), (2, 3), (1, 3), (1, 4), (0, 4)]],
+        "hole": [[(0, 0), (4, 0), (4, 4), (0, 4)], [(1, 1), (1, 3), (3, 3), (3, 1)]],
+        "slanted": [[(0, 0), (4, 0), (2, 2), (4, 4), (0, 4), (2, 2.5)]],
+    }
+    shapes = spark.createDataFrame([(n, "AA", "AAA", "Country", [[[(float(x), float(y)) for x, y in [*r, r[0]]] for r in rings]])
+                                    for n, rings in outlines.items()], COUNTRY_SCHEMA)
+    edges = {n: [(*map(float, a), *map(float, b)) for r in rings for a, b in zip(r, [*r[1:], r[0]])] for n, rings in outlines.items()}
+    points = [(x / 4, y / 4) for x in range(-1, 18) for y in range(-1, 18)]
+    fires = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "index long, longitude double, latitude double")
+    located = countries.locate_fires(fires, countries.prepare_country_pieces(shapes, max_vertices), keep_unmatched=False)
+    got = sorted((r.shape_name, r["index"]) for r in located.collect())
+    assert got == sorted((n, i) for n, es in edges.items() for i, (x, y) in enumerate(points) if _contains_closed(es, x, y))
+
+
 def test_box_pairs_match_brute_force(spark, shapes, pieces):
     rng = random.Random(11)
     by_shape = _shape_edge_lists(shapes)

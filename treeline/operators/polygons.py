@@ -8,9 +8,11 @@ grid joins against them meet few candidates, and every exact test or area
 integral touches at most seven edges.
 
 Cut edges (the pieces' sides created by bisection) are axis-aligned and
-marked. A point on a cut belongs to the piece on its right or top side only,
-so each point inside a shape is claimed by exactly one piece of that shape
-and joins never need a de-duplicating shuffle.
+marked. A point on a cut belongs to the piece on its right or top side only.
+Where the outline has an inner corner on a cut there can be both, so corners that
+two pieces would own are listed with all but the first. Each point inside a shape
+is thus claimed by exactly one piece of that shape, and joins never need a
+de-duplicating shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ PIECE_SCHEMA = T.StructType([
     T.StructField("xmin", T.DoubleType()), T.StructField("ymin", T.DoubleType()),
     T.StructField("xmax", T.DoubleType()), T.StructField("ymax", T.DoubleType()),
     T.StructField("edges", T.ArrayType(EDGE)), T.StructField("cuts", T.ArrayType(T.BooleanType())),
+    T.StructField("ceded", T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))),
 ])
 MAX_VERTICES = 8
 MAX_DEPTH = 60
@@ -301,20 +304,38 @@ def subdivide_edges(edges, max_vertices: int = MAX_VERTICES, max_depth: int = MA
     return out
 
 
+def _ceded_corners(pieces):
+    """For each piece of a shape, its vertices that an earlier piece owns already.
+
+    Only there can two pieces own a point: it ends a cut below one of them and a
+    cut left of the other, and the ground between those lies outside the shape.
+    """
+    owned = set()
+    ceded = []
+    for edges, cuts in pieces:
+        yielding = [e for e, cut in zip(edges, cuts) if cut and (e[0] == e[2] and e[3] > e[1] or e[1] == e[3] and e[2] < e[0])]
+        mine = {(e[0], e[1]) for e in edges}
+        mine = {p for p in mine if not any(_on_edge(*p, e) for e in yielding)}
+        ceded.append(sorted(mine & owned))
+        owned |= mine
+    return ceded
+
+
 def _subdivide_batches(max_vertices: int):
     def run(batches):
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
                 edges = [(e["x1"], e["y1"], e["x2"], e["y2"]) for e in rec.edges]
-                for k, (es, cs) in enumerate(subdivide_edges(edges, max_vertices)):
+                pieces = subdivide_edges(edges, max_vertices)
+                for k, ((es, cs), ceded) in enumerate(zip(pieces, _ceded_corners(pieces))):
                     xmin, ymin, xmax, ymax = _bbox(es)
                     rows.append({
                         "shape_id": rec.shape_id, "name": rec.name, "iso_a2": rec.iso_a2,
                         "piece_id": f"{rec.shape_id}-{k}",
                         "xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax,
                         "edges": [{"x1": a, "y1": b, "x2": c, "y2": d} for a, b, c, d in es],
-                        "cuts": list(cs)})
+                        "cuts": list(cs), "ceded": [{"x": x, "y": y} for x, y in ceded]})
             if rows:
                 yield pd.DataFrame(rows)
     return run
@@ -354,20 +375,22 @@ def _crossings_odd(px: Column, py: Column, edges: Column) -> Column:
     return F.aggregate(edges, F.lit(0), lambda acc, e: acc + crosses(e)) % 2 == 1
 
 
-def piece_claims_point(px: Column, py: Column, edges: Column, cuts: Column) -> Column:
+def piece_claims_point(px: Column, py: Column, edges: Column, cuts: Column, ceded: Column) -> Column:
     """True when the closed piece contains the point and owns it.
 
     Closed containment: on an edge, or inside by the crossing rule. A point on
     a cut edge that is the piece's right or top side (upward vertical or
-    westward horizontal cut) belongs to the neighbouring piece instead, so
-    every point of a shape is owned by exactly one of its pieces.
+    westward horizontal cut) belongs to the neighbouring piece instead, and
+    ``ceded`` lists corners of other pieces. So every point of a shape is owned
+    by exactly one of its pieces.
     """
     pairs = F.arrays_zip(edges.alias("e"), cuts.alias("c"))
     on_boundary = F.exists(edges, lambda e: _on_segment(px, py, e))
     yielded = F.exists(pairs, lambda p: p["c"] & _on_segment(px, py, p["e"]) & (
         ((p["e"]["x1"] == p["e"]["x2"]) & (p["e"]["y2"] > p["e"]["y1"]))
         | ((p["e"]["y1"] == p["e"]["y2"]) & (p["e"]["x2"] < p["e"]["x1"]))))
-    return (on_boundary | _crossings_odd(px, py, edges)) & ~yielded
+    elsewhere = F.exists(ceded, lambda p: (p["x"] == px) & (p["y"] == py))
+    return (on_boundary | _crossings_odd(px, py, edges)) & ~yielded & ~elsewhere
 
 
 def box_touches_edges(xmin: Column, ymin: Column, xmax: Column, ymax: Column, edges: Column) -> Column:

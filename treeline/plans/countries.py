@@ -58,7 +58,7 @@ def piece_cells(pieces: DataFrame, cell_deg: float = PIECE_CELL_DEG,
     count is within ``max_broadcast_rows``.
     """
     cells = explode_extent(pieces.select("shape_id", "name", "iso_a2", "piece_id", "xmin", "ymin",
-                                         "xmax", "ymax", "edges", "cuts"), cell_deg)
+                                         "xmax", "ymax", "edges", "cuts", "ceded"), cell_deg)
     cells = cells.withColumnsRenamed({"xmin": "p_xmin", "ymin": "p_ymin", "xmax": "p_xmax", "ymax": "p_ymax"})
     if cells.count() <= max_broadcast_rows:
         return F.broadcast(cells)
@@ -93,7 +93,7 @@ def piece_box_pairs(pieces: DataFrame, boxes: DataFrame, cell_deg: float = PIECE
     whole = F.radians(F.col("xmax") - F.col("xmin")) * (F.col("_zhi") - F.col("_zlo"))
     area = F.when(F.col("_touch"), clipped).otherwise(whole)
     return kept.withColumn("area_sqkm", area) \
-               .drop("cell_x", "cell_y", "edges", "cuts", "p_xmin", "p_ymin", "p_xmax", "p_ymax", "_touch",
+               .drop("cell_x", "cell_y", "edges", "cuts", "ceded", "p_xmin", "p_ymin", "p_xmax", "p_ymax", "_touch",
                      "_zlo", "_zhi")
 
 
@@ -180,17 +180,17 @@ def locate_fires(fires: DataFrame, pieces: DataFrame, cell_deg: float = PIECE_CE
     """
     cells = piece_cells(pieces, cell_deg).select(
         "cell_x", "cell_y", "shape_id", F.col("name").alias("shape_name"),
-        F.col("iso_a2").alias("shape_iso_a2"), "p_xmin", "p_ymin", "p_xmax", "p_ymax", "edges", "cuts")
+        F.col("iso_a2").alias("shape_iso_a2"), "p_xmin", "p_ymin", "p_xmax", "p_ymax", "edges", "cuts", "ceded")
     x, y = F.col("longitude"), F.col("latitude")
     ok = usable_point(x, y)
     pts = (fires.withColumn("_cx", F.when(ok, cell_of(x, cell_deg)))
                 .withColumn("_cy", F.when(ok, cell_of(y, cell_deg))))
     cond = ((pts["_cx"] == cells["cell_x"]) & (pts["_cy"] == cells["cell_y"])
             & x.between(cells["p_xmin"], cells["p_xmax"]) & y.between(cells["p_ymin"], cells["p_ymax"])
-            & polygons.piece_claims_point(x, y, cells["edges"], cells["cuts"]))
+            & polygons.piece_claims_point(x, y, cells["edges"], cells["cuts"], cells["ceded"]))
     how = "left" if keep_unmatched else "inner"
     joined = pts.join(cells, cond, how)
-    return joined.drop("_cx", "_cy", "cell_x", "cell_y", "p_xmin", "p_ymin", "p_xmax", "p_ymax", "edges", "cuts")
+    return joined.drop("_cx", "_cy", "cell_x", "cell_y", "p_xmin", "p_ymin", "p_xmax", "p_ymax", "edges", "cuts", "ceded")
 
 
 def fire_country_by_location(fires: DataFrame, pieces: DataFrame, cell_deg: float = PIECE_CELL_DEG) -> DataFrame:
