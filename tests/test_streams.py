@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treeline import jobs
 from treeline.operators.granules import stray_files
-from treeline.sources.tables import FIRE_NAMES
+from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, LOG_SCHEMA, SCANLINE_SCHEMA
+from treeline.sources.versions import read_version, upsert
+from treeline.streaming import jobs as streams
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +44,67 @@ def test_stray_file_with_a_very_long_number(spark):
     files = spark.createDataFrame([(2003, "9" * 25 + ".hdf", 5), (2003, "1.hdf", 5)], "year int, name string, length long")
     manifest = spark.createDataFrame([(2003, 1, "u")], "year int, granule_id long, url string")
     assert [r.name for r in stray_files(files, manifest).collect()] == ["9" * 25 + ".hdf"]
+
+
+def test_a_stream_reads_no_neighbouring_table(spark, folder):
+    table = spark.read.parquet(f"{folder}/fire_detections.parquet")
+    table.limit(5).write.mode("overwrite").parquet(f"{folder}/fire_detections.parquet.old")
+    assert jobs.stream_dedupe_fires(spark, folder).count() == table.select(*FIRE_NAMES).distinct().count()
+
+
+def status_rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_a_version_counts_only_once_it_is_published(spark, tmp_path):
+    path, schema = str(tmp_path), StructType.fromDDL("id long, status string")
+
+    def table(*rows):
+        return spark.createDataFrame(rows, schema)
+
+    assert read_version(spark, path, schema).isEmpty()
+    upsert(table((1, "started"), (2, "started")), path, 0, ["id"])
+    table((3, "lost")).write.parquet(f"{path}/version=1")  # a writer that stopped before it published
+    assert status_rows(read_version(spark, path, schema)) == [(1, "started"), (2, "started")]
+    for _ in range(2):  # the second time it is there already
+        upsert(table((2, "done"), (4, "started")), path, 1, ["id"])
+    assert status_rows(read_version(spark, path, schema)) == [(1, "started"), (2, "done"), (4, "started")]
+    assert status_rows(read_version(spark, path, schema, 0)) == [(1, "started"), (2, "started")]
+    with pytest.raises(ValueError):
+        read_version(spark, path, schema, 5)
+
+
+def test_status_stream_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    """Events arrive in three files; the first run stops while it publishes the second."""
+    def event(granule, status, attempt):
+        return spark.createDataFrame([(2016, granule, "boxes", status, attempt, None, "h", None)], LOG_SCHEMA)
+
+    log, out, checkpoint = str(tmp_path / "granule_log.parquet"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for batch in ([event(1, "started", 1), event(2, "done", 1)], [event(1, "done", 1)], [event(1, "failed", 1), event(2, "started", 2)]):
+        reduce(DataFrame.union, batch).coalesce(1).write.mode("append").parquet(log)
+    real = streams.upsert
+    with monkeypatch.context() as stopped:
+        stopped.setattr(streams, "upsert", lambda rows, path, version, keys: real(rows, path, version, keys) if version == 0 else 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_granule_status(spark, str(tmp_path), out, checkpoint)
+    assert len(status_rows(read_version(spark, out, streams.STATUS_SCHEMA))) in (1, 2)
+    assert status_rows(streams.stream_granule_status(spark, str(tmp_path), out, checkpoint)) == [
+        (2016, 1, "boxes", "done", 1), (2016, 2, "boxes", "started", 2)]
+
+
+def test_a_granule_is_done_after_its_last_scanline(spark, tmp_path):
+    def lines(*rows):
+        return spark.createDataFrame([(2016, g, "Percent_Tree_Cover", r, (0.0, 1.0, 0.1, -0.1, 2, h), [50.0, 0.0]) for g, r, h in rows], SCANLINE_SCHEMA)
+
+    out, done = str(tmp_path / "out"), str(tmp_path / "done")
+    streams._prepare(spark, out, BOX_SCHEMA, ("year",))
+    streams._prepare(spark, f"{done}/incomplete", streams.SEEN_SCHEMA)
+    streams._prepare(spark, f"{done}/complete", streams.DONE_SCHEMA)
+    step = streams.box_ingest_batch(out, done)
+    batches = [lines((1, 0, 3), (1, 1, 3), (2, 0, 1)), lines((3, 0, 2), (3, 0, 2)), lines((1, 2, 3), (2, 0, 1)), lines((1, 0, 3))]
+    expected = [[2], [2], [1, 2], [1, 2]]
+    for i, (batch, complete) in enumerate(zip(batches, expected)):
+        for _ in range(2):  # each batch is replayed once
+            step(batch, i)
+            assert [r.granule_id for r in streams.completed_granules(spark, done).orderBy("granule_id").collect()] == complete
+    assert streams.read_batches(spark, out, BOX_SCHEMA).count() == 8

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 
 from treeline.functions.codes import repaired_code
 from treeline.functions.timefmt import acquired_at, micros_between
+from treeline.operators.raster import TREE_COVER_BAND
 from treeline.operators.spatial import POINT_CELL_DEG, cell_of, covered_by, explode_extent, usable_point
 from treeline.plans.boxes import build_forest_boxes
-from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, TABLE_SCHEMAS
+from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, LOG_SCHEMA, TABLE_SCHEMAS
+from treeline.sources.versions import read_version, upsert
 
 LATE_DAYS = 30
 LATE_SCHEMA = T.StructType([*FIRE_SCHEMA.fields, T.StructField("delay_days", T.DoubleType())])
@@ -29,8 +31,9 @@ _DAY_MICROS = 86_400_000_000
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the table ``<base_dir>/<name>.parquet``, one file or a folder of files, with its declared schema."""
+    # A streamed path may be a single file only if it is a pattern; this one matches nothing but the name itself.
     return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{base_dir.rstrip('/')}/{name}.parquet*"))
+            .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -129,12 +132,15 @@ def late_fires(spark: SparkSession, out_late: str) -> DataFrame:
 
 # --- granule status ------------------------------------------------------------------
 
+STATUS_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:4], T.StructField("attempts", T.IntegerType())])
+
+
 def stream_granule_status(spark: SparkSession, base_dir: str, out: str, checkpoint: str) -> DataFrame:
-    """Latest status per granule stage, kept in streaming state and rewritten per batch.
+    """Latest status per granule stage, kept in streaming state and merged into a versioned table by key.
 
     The aggregation's state holds one row per key (bounded by the number of
-    granule stages); in complete mode each batch emits every key, and the
-    result table is replaced, so it always holds one row per key.
+    granule stages). Each batch emits only the keys that it changed and publishes
+    one new version of the table, so readers never see half of a batch.
     """
     log = read_stream(spark, base_dir, "granule_log")
     rank = F.when(F.col("status") == "done", 2).when(F.col("status") == "failed", 1).otherwise(0)
@@ -143,11 +149,11 @@ def stream_granule_status(spark: SparkSession, base_dir: str, out: str, checkpoi
     result = latest.select("year", "granule_id", "stage", F.col("_l.status").alias("status"),
                            F.col("_l.attempt").alias("attempts"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, out, batch_id, ["year", "granule_id", "stage"])
 
-    _run(result.writeStream.outputMode("complete").foreachBatch(upsert), checkpoint)
-    return spark.read.parquet(out)
+    _run(result.writeStream.outputMode("update").foreachBatch(step), checkpoint)
+    return read_version(spark, out, STATUS_SCHEMA)
 
 
 # --- exact-duplicate removal ------------------------------------------------------------
@@ -171,20 +177,51 @@ def stream_dedupe_fires(spark: SparkSession, base_dir: str, out: str, checkpoint
 
 # --- box ingest ---------------------------------------------------------------------------
 
-def stream_box_ingest(spark: SparkSession, base_dir: str, out: str, done: str, checkpoint: str) -> DataFrame:
-    """Extract boxes from arriving scanlines, each exactly once.
+SEEN_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("granule_id", T.LongType()),
+                            T.StructField("row", T.IntegerType()), T.StructField("height", T.IntegerType())])
+DONE_SCHEMA = T.StructType(SEEN_SCHEMA.fields[:2])
 
-    Per micro-batch: boxes are written to the batch's own folder (replaced
-    if the batch is replayed), and only then are the batch's granules
-    appended to the done table.
+
+def box_ingest_batch(out: str, done: str):
+    """``foreachBatch`` step: boxes first, then a mark for every granule whose last scanline has now been seen.
+
+    A granule is complete once as many different scanlines as its height have
+    arrived, in however many batches. Between batches only the scanline numbers
+    of incomplete granules are kept. Every folder is named by its batch and
+    replaced when the batch is replayed; it is made from those of earlier batches
+    alone, so the replay writes the same again.
     """
+    def earlier(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        return read_batches(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())])) \
+            .where(F.col("batch") < batch_id)
+
     def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         build_forest_boxes(batch).write.mode("overwrite").partitionBy("year").parquet(f"{out}/batch={batch_id}")
-        (batch.select("year", "granule_id").distinct().withColumn("batch", F.lit(batch_id))
-              .write.mode("append").parquet(done))
+        granule = ["year", "granule_id"]
+        waiting = earlier(spark, f"{done}/incomplete", batch_id, SEEN_SCHEMA).where(F.col("batch") == batch_id - 1).select(*SEEN_SCHEMA.names)
+        seen = batch.where(F.col("band") == TREE_COVER_BAND).select(*granule, "row", F.col("gt.height").alias("height")) \
+            .union(waiting).distinct().join(earlier(spark, f"{done}/complete", batch_id, DONE_SCHEMA), granule, "left_anti").persist()
+        try:
+            complete = seen.groupBy(*granule).agg(F.count_distinct("row").alias("n"), F.max("height").alias("height")).where("n >= height").select(*granule)
+            seen.join(complete, granule, "left_anti").write.mode("overwrite").parquet(f"{done}/incomplete/batch={batch_id}")
+            complete.write.mode("overwrite").parquet(f"{done}/complete/batch={batch_id}")
+        finally:
+            seen.unpersist()
+    return step
+
 
+def completed_granules(spark: SparkSession, done: str) -> DataFrame:
+    """``(year, granule_id)`` of every granule whose boxes are all stored."""
+    return read_batches(spark, f"{done}/complete", DONE_SCHEMA)
+
+
+def stream_box_ingest(spark: SparkSession, base_dir: str, out: str, done: str, checkpoint: str) -> DataFrame:
+    """Extract boxes from arriving scanlines, each exactly once, and record each granule when its last box is stored."""
     _prepare(spark, out, BOX_SCHEMA, ("year",))
-    _run(read_stream(spark, base_dir, "tile_rows").writeStream.foreachBatch(step), checkpoint)
+    _prepare(spark, f"{done}/incomplete", SEEN_SCHEMA)
+    _prepare(spark, f"{done}/complete", DONE_SCHEMA)
+    _run(read_stream(spark, base_dir, "tile_rows").writeStream.foreachBatch(box_ingest_batch(out, done)), checkpoint)
     return read_batches(spark, out, BOX_SCHEMA)
 
 
