@@ -11,6 +11,9 @@ broadcast. The exact test then runs on the few candidates of each cell.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ from pyspark.sql import functions as F
 # forest-box rows tall, so each point meets a handful of candidates while a
 # box is replicated over few cells. Powers of two keep cell boundaries exact.
 POINT_CELL_DEG = 1.0 / 32.0
+# Points (an id, two coordinates and a cell: some 60 bytes) are broadcast up to so many rows.
+MAX_BROADCAST_POINTS = 500_000
+# A summary of occupied cells is broadcast up to about so many rows of a year and
+# two numbers. Each level joins 4 x 4 cells of the one before into one.
+MAX_OCCUPIED_CELLS = 1_000_000
+SUMMARY_LEVELS = (0, 2, 4, 6, 8)
 
 
 def cell_of(coord: Column, cell_deg: float) -> Column:
@@ -47,6 +56,25 @@ def with_point_cell(df: DataFrame, cell_deg: float, x="x", y="y") -> DataFrame:
     return df.withColumn("cell_x", cell_of(F.col(x), cell_deg)).withColumn("cell_y", cell_of(F.col(y), cell_deg))
 
 
+def in_occupied_cells(extents: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``extents`` whose cell, or a larger one around it, holds a point; both sides have ``cell_x`` and ``cell_y``.
+
+    The points are summarised by the cells that they occupy, on the finest of
+    several levels on which these are few enough to broadcast. Extents far from
+    any point are thus dropped where they are read, before any shuffle.
+    """
+    def cell(level: int) -> list[Column]:
+        return [F.shiftright("cell_x", level).alias("cell_x"), F.shiftright("cell_y", level).alias("cell_y")]
+
+    counts = points.agg(*[F.approx_count_distinct(F.xxhash64(*keys, *cell(level))) for level in SUMMARY_LEVELS]).first()
+    for level, count in zip(SUMMARY_LEVELS, counts):
+        if count <= MAX_OCCUPIED_CELLS:
+            occupied = points.select(*keys, *cell(level)).distinct().withColumnsRenamed({c: f"_{c}" for c in (*keys, "cell_x", "cell_y")})
+            same = [F.col(k) == F.col(f"_{k}") for k in keys] + [here == F.col(f"_{c}") for here, c in zip(cell(level), ("cell_x", "cell_y"))]
+            return extents.join(F.broadcast(occupied), reduce(and_, same), "left_semi")
+    return extents
+
+
 def usable_point(x: Column, y: Column) -> Column:
     """Non-null, non-NaN coordinates (a NaN point lies in no closed box)."""
     return x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
@@ -71,6 +99,11 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_deg: float = POINT
     keys = list(keys)
     pts = with_point_cell(points.where(usable_point(F.col(px), F.col(py))), cell_deg, px, py)
     bx = explode_extent(boxes, cell_deg)
+    # Few points go to the boxes; else boxes far from any point are dropped first. Either way those boxes are never shuffled.
+    if pts.count() <= MAX_BROADCAST_POINTS:
+        pts = F.broadcast(pts)
+    else:
+        bx = in_occupied_cells(bx, pts, keys)
     joined = pts.join(bx, keys + ["cell_x", "cell_y"], "inner")
     return joined.where(covered_by(F.col(px), F.col(py), F.col("xmin"), F.col("ymin"),
                                    F.col("xmax"), F.col("ymax"))).drop("cell_x", "cell_y")
