@@ -5,7 +5,9 @@ and commas to the elements around them; an element's points are discounted by
 the share of its text that is links. The best element is the article, together
 with all that stands beside it and is not mostly links. Menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, styles and reader comments are left out by
-element name, role, class and id.
+element name, role, class and id. But page layouts use the same names for what
+surrounds an article, so an element that holds the article stays, and so does one
+that holds most of a page without a marked article. Comments never do.
 
 Blocks are joined in page order by one line end; white space inside a block
 becomes one blank. Nothing else is dropped or shortened.
@@ -19,6 +21,7 @@ not read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -27,70 +30,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treeline.operators.shipping import ship_module
 
+# A quote opens a value only after an equals sign.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<[!?/][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>", re.S)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|style|hidden|aria-hidden)(?![\w-])\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 
 # Elements whose content is not markup, or never text of the page.
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "title", "textarea", "noscript", "template", "iframe")}
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
 strike strong sub sup time tt u var""".split())
-_SKIPPED = set("nav footer aside form button select dialog svg canvas object menu head".split())
+_NEVER_TEXT = set("button select svg canvas object head".split())
+_SIDE_TAGS = set("nav footer aside form dialog menu".split())
 # A new one of these ends an open one of the same kind.
 _ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
          "dd": {"dt", "dd"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "td", "th", "blockquote"}
-_SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|dropdown|footer|"
-    r"login|masthead|menu|modal|nav\w*|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommend\w*|"
-    r"related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|subscription|toolbar|widget)(?:$|[\s_-])", re.I)
+# Class names and ids: one of these words, alone or with words that name a part of a page around it.
+_PARTS = r"(?:area|bar|body|bottom|box|block|buttons?|cards?|container|content|footer|form|header|icons?|inner|items?|left|links?|lists?|"\
+    r"main|outer|page|panel|right|section|site|slot|text|thread|title|top|unit|wrap|wrapper|\d+)"
+_COMMENT_WORDS = r"comments?|commentlist|disqus|replies"
+_SIDE_WORDS = r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|dropdown|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|notification|"\
+    r"pager|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|subscription|toolbar|widget"
+_COMMENTS, _SIDE = (re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:\w+[_-]+)*?(?:{words})(?:[_-]+(?:{words}|{_PARTS}))*(?:$|\s)", re.I)
+                    for words in (_COMMENT_WORDS, f"{_COMMENT_WORDS}|{_SIDE_WORDS}"))
 _SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
+# How likely it is that an element belongs to the article: it does, it may if the article is in it, it never does.
+KEPT, SIDE, DROPPED = range(3)
+# A block's points reach so many elements above it.
+LEVELS = 8
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "length", "linked")
-
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    __slots__ = ("tag", "parent", "kind", "marked", "block", "in_link", "skipped", "points", "length", "linked", "part")
+
+    def __init__(self, tag: str, parent: _Element | None, kind: int, marked: bool):
+        self.tag, self.parent, self.kind, self.marked = tag, parent, kind, marked
+        inline = tag in _INLINE and parent is not None
+        self.block = parent.block if inline else self
+        self.in_link = tag == "a" or inline and parent.in_link
+        self.skipped, self.part = False, None
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
-def _is_side(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _SKIPPED or tag == "header" and not inside_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+def _kind(tag: str, attributes: str, inside_article: bool) -> int:
+    if tag in _NEVER_TEXT:
+        return DROPPED
+    kind = SIDE if tag in _SIDE_TAGS or tag == "header" and not inside_article else KEPT
+    if not attributes or tag in ("html", "body", "main"):
+        return kind
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"' ")
-        if name in ("class", "id") and _SIDE_WORDS.search(value) or name == "role" and value.lower() in _SIDE_ROLES \
-                or name == "hidden" and not value or name == "aria-hidden" and value.lower() == "true" \
+        if name == "hidden" and value.lower() != "until-found" or name == "aria-hidden" and value.lower() == "true" \
                 or name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
-    return False
+            return DROPPED
+        if name in ("class", "id") and _COMMENTS.search(value):
+            # An article can be open for comments; a comment can be marked up as an article.
+            kind = max(kind, SIDE) if tag != "article" or re.search(r"(?:^|[\s_-])comment(?:$|[\s_-])", value, re.I) else kind
+        elif tag != "article" and (name in ("class", "id") and _SIDE.search(value) or name == "role" and value.lower() in _SIDE_ROLES):
+            kind = max(kind, SIDE)
+    return kind
 
 
-def _blocks(html: str) -> list[tuple[_Element, str, int]]:
-    """(enclosing element, text, characters in links) of every block outside skipped elements."""
-    open_elements = [_Element("html", None, False)]
-    blocks, pieces, linked, at = [], [], 0, 0
+def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, list[tuple[_Element, str]]]]]:
+    """All elements in page order, and every block as its enclosing element and its pieces of text with theirs."""
+    root = _Element("html", None, KEPT, False)
+    elements, open_elements, is_open = [root], [root], Counter()
+    blocks, pieces, at = [], [], 0
 
     def flush() -> None:
-        nonlocal linked
-        text = " ".join("".join(pieces).split())
-        if text:
-            owner = next(e for e in reversed(open_elements) if e.tag not in _INLINE)
-            blocks.append((owner, text, min(linked, len(text))))
-        pieces.clear()
-        linked = 0
+        if pieces:
+            blocks.append((open_elements[-1].block, list(pieces)))
+            pieces.clear()
 
     def add(raw: str) -> None:
-        nonlocal linked
-        if raw and not open_elements[-1].skipped:
-            text = unescape(raw) if "&" in raw else raw
-            pieces.append(text)
-            if any(e.tag == "a" for e in open_elements[-4:]):
-                linked += len(text.strip())
+        if raw:
+            pieces.append((open_elements[-1], unescape(raw) if "&" in raw else raw))
+
+    def close(depth: int) -> None:
+        is_open.subtract(e.tag for e in open_elements[depth:])
+        del open_elements[depth:]
 
     while match := _MARKUP.search(html, at):
         add(html[at:match.start()])
@@ -104,77 +123,103 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
             if tag == "hr":
                 flush()
             elif tag == "br":
-                pieces.append(" ")
+                pieces.append((open_elements[-1], " "))
         elif match[1]:
             if tag not in _INLINE:
                 flush()
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
-            if depth and not (tag in _INLINE and any(e.tag not in _INLINE for e in open_elements[depth:])):
-                del open_elements[depth:]
+            for i in range(len(open_elements) - 1, 0, -1) if is_open[tag] > 0 else ():
+                if open_elements[i].tag == tag:
+                    close(i)
+                    break
+                if tag in _INLINE and open_elements[i].tag not in _INLINE:
+                    break
         else:
             if tag not in _INLINE:
                 flush()
                 ends = _ENDS.get(tag, set()) | {"p"}
-                for i in range(len(open_elements) - 1, 0, -1):
+                for i in range(len(open_elements) - 1, 0, -1) if any(is_open[t] > 0 for t in ends) else ():
                     if open_elements[i].tag in ends:
-                        del open_elements[i:]
+                        close(i)
                         if tag != "tr":
                             break
                     elif open_elements[i].tag in _SCOPES:
                         break
-            parent = open_elements[-1]
-            skipped = parent.skipped or _is_side(tag, match[3], any(e.tag == "article" for e in open_elements))
+            kind = _kind(tag, match[3], is_open["article"] > 0)
             if not match[3].endswith("/") or tag not in ("svg", "path"):
-                open_elements.append(_Element(tag, parent, skipped))
+                elements.append(_Element(tag, open_elements[-1], kind, tag == "main" or tag == "article" and kind == KEPT))
+                open_elements.append(elements[-1])
+                is_open[tag] += 1
     add(html[at:])
     flush()
-    return blocks
+    return elements, blocks
+
+
+def _skip_sides(elements: list[_Element], blocks: list) -> None:
+    """Mark the elements that do not belong to the article, with all that is in them."""
+    for _, pieces in blocks:
+        for e, text in pieces:
+            e.length += len(text.strip())
+    holds_article = {e for e in elements if e.marked}
+    any_article = bool(holds_article)
+    for e in reversed(elements[1:]):
+        if e.kind != DROPPED:
+            e.parent.length += e.length
+            if e in holds_article:
+                holds_article.add(e.parent)
+    for e in elements[1:]:
+        most = not any_article and 2 * e.length > elements[0].length
+        e.skipped = e.parent.skipped or e.kind == DROPPED or e.kind == SIDE and e not in holds_article and not most
+    for e in elements:
+        e.length = 0
 
 
 def main_text(html: str | None) -> str:
     """The article of one page, blocks joined by line ends."""
-    blocks = _blocks(html or "")
-    scored: dict[_Element, None] = {}
-    for owner, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) if len(text) >= 25 else len(text) / 100
-        holder = owner if owner.tag in _SCOPES or owner.parent is None else owner.parent
-        level = 0
-        while holder is not None:
-            holder.points += points / (1 if level == 0 else 2 * level)
-            holder.length += len(text)
-            holder.linked += linked
-            scored[holder] = None
-            holder, level = holder.parent, level + 1
-    if not scored:
+    elements, found = _parse(html or "")
+    _skip_sides(elements, found)
+    blocks = []
+    for owner, pieces in found:
+        kept = [(e, text) for e, text in pieces if not e.skipped]
+        text = " ".join("".join(t for _, t in kept).split())
+        if text:
+            linked = min(sum(len(t.strip()) for e, t in kept if e.in_link), len(text))
+            blocks.append((owner, text, linked))
+            points = (1 + text.count(",") + min(len(text) / 100, 3)) if len(text) >= 25 else len(text) / 100
+            owner.length += len(text)
+            owner.linked += linked
+            holder = owner if owner.tag in _SCOPES or owner.parent is None else owner.parent
+            for level in range(LEVELS):
+                holder.points += points / max(1, 2 * level)
+                holder = holder.parent
+                if holder is None:
+                    break
+    if not blocks:
         return ""
+    for e in reversed(elements[1:]):
+        e.parent.length += e.length
+        e.parent.linked += e.linked
 
-    def score(e: _Element) -> float:
-        return e.points * (1 - e.linked / max(e.length, 1))
-
-    best = max(scored, key=score)
+    best = max((e for e in elements if e.length), key=lambda e: e.points * (1 - e.linked / e.length))
     around = best
     while around is not None:
-        if around.tag in ("article", "main"):
+        if around.marked:
             best = around
         around = around.parent
     # An element that only wraps the best one has the same text; what stands beside the wrapper is beside the article.
-    while best.tag not in ("article", "main") and best.parent is not None and best.parent.length == best.length:
+    while not best.marked and best.parent is not None and best.parent.length == best.length:
         best = best.parent
 
-    def part(e: _Element | None) -> _Element | None:
-        """The best element or the sibling of it that holds ``e``; their parent for text directly in it."""
-        while e is not None and e is not best and e is not best.parent and e.parent is not best.parent:
-            e = e.parent
-        return e
-
-    parts = [part(owner) for owner, _, _ in blocks]
+    # The best element or the sibling of it that an element is in; their parent for itself.
+    for e in elements:
+        beside = e is best or e is best.parent or e.parent is not None and e.parent is best.parent
+        e.part = e if beside else e.parent.part if e.parent is not None else None
     sizes: dict[_Element | None, list[int]] = {}
-    for e, (_, text, linked) in zip(parts, blocks):
-        size = sizes.setdefault(e, [0, 0])
+    for owner, text, linked in blocks:
+        size = sizes.setdefault(owner.part, [0, 0])
         size[0] += len(text)
         size[1] += linked
-    return "\n".join(text for e, (_, text, _) in zip(parts, blocks)
-                     if e is best or e is not None and 2 * sizes[e][1] <= sizes[e][0])
+    return "\n".join(text for owner, text, _ in blocks
+                     if owner.part is best or owner.part is not None and 2 * sizes[owner.part][1] <= sizes[owner.part][0])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
