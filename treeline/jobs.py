@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from treeline.functions.codes import is_valid_code, repaired_code
 from treeline.operators import fire_rows, granules, places, raster, warp
 from treeline.plans import boxes as box_plans
-from treeline.plans import countries, cover, fire_stats, raster_stats, report
+from treeline.plans import countries, country_cover, cover, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
-from treeline.plans import clusters, forest_loss, match_table, models, repair
+from treeline.plans import clusters, forest_loss, match_table, models, releases, repair
 from treeline.session import scratch_path
 from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
 from treeline.sources.tables import read_table, table_version
@@ -219,6 +219,10 @@ def prepare_country_pieces(spark, base_dir):
     return _pieces(spark, base_dir).select(*countries.PIECE_COLUMNS)
 
 
+def tree_cover_by_country(spark, base_dir):
+    return country_cover.tree_cover_by_country(tree_cover_mosaic(spark, base_dir), _t(spark, base_dir, "country_shapes"))
+
+
 def country_area_sqkm(spark, base_dir):
     return countries.country_area_sqkm(_t(spark, base_dir, "country_shapes"))
 
@@ -408,6 +412,13 @@ def export_flagged_fires(spark, base_dir):
     return read_back_csv(spark, f"{out}/files", flagged.columns)
 
 
+def publish_fire_releases(spark, base_dir):
+    """Publish the flagged fires month by month and report how each release changed every year's figures."""
+    store = scratch_path(spark, "fire-releases")
+    releases.publish_releases(spark, _fires(spark, base_dir), _boxes(spark, base_dir), store)
+    return releases.release_figures(spark, store)
+
+
 def fire_confidence_model(spark, base_dir):
     scored, _ = models.fire_confidence_model(_fires(spark, base_dir), scratch_path(spark, "confidence-model"))
     return scored
