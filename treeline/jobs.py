@@ -23,6 +23,7 @@ from treeline.plans import clusters, forest_loss, match_table, models, releases,
 from treeline.session import scratch_path
 from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
 from treeline.sources.tables import read_table, table_version
+from treeline.streaming import episodes
 from treeline.streaming import jobs as streams
 
 
@@ -459,6 +460,11 @@ def stream_dedupe_fires(spark, base_dir):
     return streams.stream_dedupe_fires(spark, base_dir, f"{root}/out", f"{root}/checkpoint")
 
 
+def stream_fire_episodes(spark, base_dir):
+    root = scratch_path(spark, "stream-fire-episodes")
+    return episodes.stream_fire_episodes(spark, base_dir, f"{root}/out", f"{root}/checkpoint")
+
+
 def stream_box_ingest(spark, base_dir):
     root = scratch_path(spark, "stream-box-ingest")
     return streams.stream_box_ingest(spark, base_dir, f"{root}/out", f"{root}/done", f"{root}/checkpoint")
