@@ -19,7 +19,7 @@ from treeline.operators import fire_rows, granules, places, raster, warp
 from treeline.plans import boxes as box_plans
 from treeline.plans import countries, country_cover, cover, fire_stats, raster_stats, report
 from treeline.plans import fires as fire_plans
-from treeline.plans import clusters, forest_loss, match_table, models, releases, repair
+from treeline.plans import clusters, fire_history, forest_loss, match_table, models, releases, repair
 from treeline.session import scratch_path
 from treeline.sources.sinks import materialize_year, read_back_csv, write_year_csv
 from treeline.sources.tables import read_table, table_version
@@ -329,6 +329,10 @@ def repair_fire_rows(spark, base_dir):
     return repair.repair_fire_rows(_fires(spark, base_dir), _t(spark, base_dir, "country_shapes"), _pieces(spark, base_dir))
 
 
+def earlier_fires_nearby(spark, base_dir):
+    return fire_history.earlier_fires_nearby(_fires(spark, base_dir))
+
+
 def fire_index_conflicts(spark, base_dir):
     return fire_rows.fire_index_conflicts(_fires(spark, base_dir))
 
