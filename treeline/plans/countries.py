@@ -23,8 +23,8 @@ from treeline.operators.spatial import cell_of, explode_extent, usable_point
 # so this grid is coarser than the point-in-box grid.
 PIECE_CELL_DEG = 0.25
 # Broadcast the piece cell index only below this many rows (each row is a
-# cell key, a bounding box and at most seven edges: well under 200 bytes).
-MAX_BROADCAST_PIECE_CELLS = 2_000_000
+# cell key, names, a bounding box and at most seven edges: some 400 bytes).
+MAX_BROADCAST_PIECE_CELLS = 500_000
 
 PIECE_COLUMNS = ["name", "iso_a2", "piece_id", "xmin", "ymin", "xmax", "ymax", "edges"]
 
@@ -216,9 +216,9 @@ def country_fire_density(fires: DataFrame, pieces: DataFrame, areas: DataFrame,
     """
     located = locate_fires(fires.select("year", "longitude", "latitude"), pieces, cell_deg, keep_unmatched=False)
     counts = located.groupBy("year", "shape_id").agg(F.count(F.lit(1)).alias("fires"))
-    with_area = counts.join(F.broadcast(areas), "shape_id")
+    with_area = counts.join(areas, "shape_id")
     pooled_area = areas.groupBy("name", "iso_a2").agg(F.sum("total_sqkm").alias("total_sqkm"))
     fires_per = with_area.groupBy("year", "name", "iso_a2").agg(F.sum("fires").alias("fires"))
-    out = fires_per.join(F.broadcast(pooled_area), ["name", "iso_a2"])
+    out = fires_per.join(pooled_area, ["name", "iso_a2"])
     return out.select("year", "name", "iso_a2", F.col("fires").cast("long"), "total_sqkm",
                       (1000.0 * F.col("fires") / F.col("total_sqkm")).alias("density"))

@@ -42,12 +42,12 @@ def join_country_areas(names: DataFrame, shape_rows: DataFrame, forest: DataFram
     """Two left joins from the report names: outline rows by code, then forest area by (year, code).
 
     A name pair meets every outline row of its code, so a code with two
-    outline rows gives two report rows. Outline rows are one small row per
-    country outline and are broadcast; ``forest`` is one row per (year, code).
+    outline rows gives two report rows. All three inputs are small aggregates;
+    ``forest`` is one row per (year, code).
     ``_matched`` marks pairs that met an outline row.
     """
     totals = shape_rows.select("iso_a2", "total_sqkm", F.lit(True).alias("_matched"))
-    rows = names.join(F.broadcast(totals), "iso_a2", "left")
+    rows = names.join(totals, "iso_a2", "left")
     return rows.join(forest.select("year", "iso_a2", "forests_sqkm"), ["year", "iso_a2"], "left")
 
 
@@ -61,7 +61,7 @@ def split_unmatched(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
 def unmatched_report_names(names: DataFrame, shape_rows: DataFrame) -> DataFrame:
     """Report names whose code matches no outline row; the report drops them."""
     codes = shape_rows.select("iso_a2").distinct()
-    return names.join(F.broadcast(codes), "iso_a2", "left_anti").select("year", "iso_a2", "full_name")
+    return names.join(codes, "iso_a2", "left_anti").select("year", "iso_a2", "full_name")
 
 
 def fill_missing_forest(df: DataFrame) -> DataFrame:

@@ -57,21 +57,18 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 def flag_by_own_point(fires: DataFrame, boxes: DataFrame, cell_deg: float = POINT_CELL_DEG) -> DataFrame:
     """Each fire row with ``in_forest``: does its own point lie in a box of its year?
 
-    Stateless, so it works on a stream: a left semi join (rows in some box)
-    and a left anti join (the rest) against the static, grid-exploded box
-    table, then a union. No row is repeated however many boxes cover it,
-    and later rows never change emitted ones.
+    Stateless, so it works on a stream. The distinct boxes that touch a grid cell
+    are put together in one row, so a fire meets one row at most: one join, no
+    repeats however many boxes cover it, and later rows never change emitted ones.
     """
     lon, lat = F.col("longitude"), F.col("latitude")
     ok = usable_point(lon, lat)
-    pts = fires.withColumn("_cx", F.when(ok, cell_of(lon, cell_deg))).withColumn("_cy", F.when(ok, cell_of(lat, cell_deg)))
-    bx = explode_extent(boxes.select("year", "xmin", "ymin", "xmax", "ymax"), cell_deg).withColumnRenamed("year", "_by")
-    cond = ((pts["year"] == bx["_by"]) & (pts["_cx"] == bx["cell_x"]) & (pts["_cy"] == bx["cell_y"])
-            & covered_by(lon, lat, bx["xmin"], bx["ymin"], bx["xmax"], bx["ymax"]))
-    inside = pts.join(bx, cond, "left_semi").withColumn("in_forest", F.lit(True))
-    outside = pts.join(bx, cond, "left_anti").withColumn("in_forest", F.lit(False))
-    cols = [c for c in fires.columns] + ["in_forest"]
-    return inside.select(*cols).unionByName(outside.select(*cols))
+    cells = explode_extent(boxes.select("year", "xmin", "ymin", "xmax", "ymax"), cell_deg) \
+        .groupBy(F.col("year").alias("_by"), "cell_x", "cell_y").agg(F.collect_set(F.struct("xmin", "ymin", "xmax", "ymax")).alias("_boxes"))
+    here = ((F.col("year") == F.col("_by")) & (F.when(ok, cell_of(lon, cell_deg)) == F.col("cell_x"))
+            & (F.when(ok, cell_of(lat, cell_deg)) == F.col("cell_y")))
+    inside = F.exists("_boxes", lambda b: covered_by(lon, lat, b["xmin"], b["ymin"], b["xmax"], b["ymax"]))
+    return fires.join(cells, here, "left").select(*fires.columns, F.coalesce(inside, F.lit(False)).alias("in_forest"))
 
 
 def stream_fire_flags(spark: SparkSession, base_dir: str, boxes: DataFrame, out: str, checkpoint: str) -> DataFrame:
