@@ -7,13 +7,17 @@ match its target share of the corpus. Rates stay as near to one as the targets
 allow: with everything in shares of the corpus, they minimise
 
     sum_k (tokens of domain k - target k)^2 / (2 * tokens of domain k now)
-    + STAY / 2 * sum_i tokens_i * (rate_i - 1)^2
+    + stay / 2 * sum_i tokens_i * (rate_i - 1)^2
 
-by projected gradient steps. A step needs only how far each domain is from its
-target, and a document's rate follows from those few numbers and its own
-chances. So steps run on token totals of documents with nearly equal chances,
-and the final pass recomputes each document's own rate: nothing is kept per
-document between steps.
+by projected gradient steps, with a weight ``stay`` that falls from step to step
+and so leaves the targets free in the end. Steps end when every domain is within
+``TOLERANCE`` of its target, or when they change nothing any more because no
+non-negative rates meet the targets; a warning then names what was reached.
+
+A step needs only how far each domain is from its target, and a document's rate
+follows from those few numbers and its own chances. So steps run on token totals
+of documents with nearly equal chances. Every text is scored once; token counts
+and chances are stored, and rates are computed from them.
 
 Defined results: a text that is null or has no words has no tokens and does not
 influence the others; labels that are null or name no document are ignored;
@@ -24,19 +28,22 @@ like a result column is replaced.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.llm import text_features
 from treeline.llm.wordexpr import bind, words
-from treeline.session import checkpoint_root
+from treeline.session import checkpoint_root, scratch_path
 
-STEPS = 25
 STEP_SIZE = 0.9
+MOST_STEPS = 200
+TOLERANCE = 0.01
 # Documents whose chances agree when multiplied by this and rounded share their token total.
 GRAIN = 50
-STAY = 0.02
+STAY, STAY_FALLS = 0.02, 0.85
 # Domains of the ``labels`` table and the share of tokens that each should have.
 TARGETS = {"plain": 0.97, "junk": 0.01, "toxic": 0.02}
 
@@ -63,57 +70,64 @@ def fit_domains(labels: np.ndarray, columns: np.ndarray, bounds: np.ndarray, dom
     return weights, table[-1]
 
 
-def _rate(chances: Column, pulls: list[list[float]]) -> Column:
-    """A document's rate after the steps whose domain excesses are given."""
-    history = F.array(*[F.array(*[F.lit(float(v)) for v in p]) for p in pulls]) if pulls \
-        else F.array().cast("array<array<double>>")
+def _rate(chances: Column, steps: list[tuple[float, list[float]]]) -> Column:
+    """A document's rate after the given steps: the weight of staying, and how far each domain was over its target."""
+    history = F.array(*[F.struct(F.lit(stay).alias("stay"), F.array(*[F.lit(v) for v in excess]).alias("excess")) for stay, excess in steps]) \
+        if steps else F.array().cast("array<struct<stay:double, excess:array<double>>>")
 
-    def step(rate: Column, pull: Column) -> Column:
-        push = F.aggregate(F.zip_with(chances, pull, lambda c, p: c * p), F.lit(0.0), lambda a, x: a + x)
-        return F.greatest(F.lit(0.0), rate - STEP_SIZE * (push + STAY * (rate - 1)))
+    def step(rate: Column, done: Column) -> Column:
+        push = F.aggregate(F.zip_with(chances, done["excess"], lambda c, e: c * e), F.lit(0.0), lambda a, x: a + x)
+        return F.greatest(F.lit(0.0), rate - STEP_SIZE * (push + done["stay"] * (rate - 1)))
     return F.aggregate(history, F.lit(1.0), step)
 
 
-def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], keep: list[str] | None = None) -> DataFrame:
     """``docs`` plus ``n_tokens``, ``chances`` (per domain, in the order of ``targets``) and ``rate``.
 
     ``labels`` has ``doc_id`` and ``domain``, one of the names in ``targets``.
+    ``keep`` names the columns of ``docs`` to pass through; all if it is not given.
     """
-    checkpoint_root(docs.sparkSession)
     names, goal = list(targets), np.array(list(targets.values())) / sum(targets.values())
     number = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("domain")) - 1
+    checkpoint_root(docs.sparkSession)
     known = labels.select("doc_id", number.alias("label")).where(F.col("label") >= 0)
     weights, biases = fit_domains(*text_features.labelled_sample(docs, known), len(names))
 
-    def members(columns: list[str]) -> DataFrame:
-        """A struct of ``columns``, the token count and the chances of every document."""
-        rows = docs.select(F.struct(F.lit(0), *columns).alias("row"), "text",
-                           F.size(words(F.col("text"))).cast("long").alias("n_tokens"))
-        scored = text_features.scored(rows, weights, ["row", "n_tokens"])
-        logits = F.zip_with("scores", F.array(*[F.lit(float(b)) for b in biases]), lambda s, b: s + b)
-        powers = bind(logits, lambda z: F.transform(z, lambda v: F.exp(v - F.array_max(z))))
-        chances = bind(powers, lambda p: F.transform(p, lambda v: v / F.aggregate(p, F.lit(0.0), lambda a, x: a + x)))
-        return scored.select("row", "n_tokens", chances.alias("chances"))
-
-    cells = members([]).groupBy(F.transform("chances", lambda c: F.round(c * GRAIN)).alias("cell")).agg(
+    results = ("n_tokens", "chances", "rate")
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in results]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), "text", F.size(words(F.col("text"))).cast("long").alias("n_tokens"))
+    scored = text_features.scored(rows, weights, ["row", "n_tokens"])
+    logits = F.zip_with("scores", F.array(*[F.lit(float(b)) for b in biases]), lambda s, b: s + b)
+    powers = bind(logits, lambda z: F.transform(z, lambda v: F.exp(v - F.array_max(z))))
+    chances = bind(powers, lambda p: F.transform(p, lambda v: v / F.aggregate(p, F.lit(0.0), lambda a, x: a + x)))
+    path = scratch_path(docs.sparkSession, "mixing")
+    scored.select("row", "n_tokens", chances.alias("chances")).write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)
+
+    cells = members.groupBy(F.transform("chances", lambda c: F.round(c * GRAIN)).alias("cell")).agg(
         F.sum("n_tokens").cast("double").alias("tokens"),
         F.array(*[F.sum(F.get("chances", F.lit(k)) * F.col("n_tokens")) for k in range(len(names))]).alias("by_domain")) \
         .where(F.col("tokens") > 0).select("tokens", F.transform("by_domain", lambda t: t / F.col("tokens")).alias("chances")) \
         .checkpoint()
 
-    def shares(pulls: list[list[float]]) -> np.ndarray:
-        used = F.col("tokens") * _rate(F.col("chances"), pulls)
+    def shares(steps: list[tuple[float, list[float]]]) -> np.ndarray:
+        used = F.col("tokens") * _rate(F.col("chances"), steps)
         row = cells.agg(F.sum("tokens"), *[F.sum(used * F.get("chances", F.lit(k))) for k in range(len(names))]).first()
         return np.array([x or 0.0 for x in row[1:]]) / (row[0] or 1.0)
 
-    pulls: list[list[float]] = []
-    start = np.maximum(shares(pulls), 1e-6)
-    for _ in range(STEPS):
-        pulls.append(((shares(pulls) - goal) / start).tolist())
-    results = ("n_tokens", "chances", "rate")
-    kept = [c for c in docs.columns if c not in results]
-    return members(kept).select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "chances",
-                                _rate(F.col("chances"), pulls).alias("rate"))
+    steps: list[tuple[float, list[float]]] = []
+    now = shares(steps)
+    start = np.maximum(now, 1e-6)
+    for n in range(MOST_STEPS):
+        if (np.abs(now - goal) <= TOLERANCE * goal).all():
+            break
+        steps.append((STAY * STAY_FALLS ** n, ((now - goal) / start).tolist()))
+        before, now = now, shares(steps)
+        if (np.abs(now - before) <= 1e-4 * TOLERANCE * goal).all():
+            break
+    if (np.abs(now - goal) > TOLERANCE * goal).any():
+        logging.getLogger(__name__).warning("targets not met; shares reached: %s", dict(zip(names, now.round(5).tolist())))
+    return members.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "chances", _rate(F.col("chances"), steps).alias("rate"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -126,5 +140,5 @@ def mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates for every document of a table folder, with the domains of its ``labels`` table."""
     base = base_dir.rstrip("/")
     mixed = mix_to_targets(spark.read.parquet(f"{base}/documents.parquet"),
-                           label_domains(spark.read.parquet(f"{base}/labels.parquet")), TARGETS)
+                           label_domains(spark.read.parquet(f"{base}/labels.parquet")), TARGETS, keep=["doc_id", "source"])
     return mixed.select("doc_id", "source", "n_tokens", "chances", "rate")
