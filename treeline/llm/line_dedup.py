@@ -3,8 +3,9 @@
 Every run of three consecutive lines of a document is hashed. A run that
 occurs more than once anywhere keeps its first occurrence, by smallest
 ``doc_id`` and then position; the lines covered by any later occurrence are
-removed, overlapping runs together. Lines without a word are never counted
-and never removed.
+removed, overlapping runs together. Where a passage repeats itself within one
+document, repeats can reach into the first occurrence; its lines stay. Lines
+without a word are never counted and never removed.
 
 Only hashes and positions are shuffled to find repeats. A run shared by very
 many documents is reduced to its first occurrence before the shuffle, and the
@@ -48,11 +49,12 @@ def _runs(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document with repeats: ``doc_id``, ``version`` (text hash) and the line positions to remove."""
     runs = _runs(docs)
-    firsts = runs.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
-        .where(F.col("first") != F.col("last")).select("h1", "h2", "first")
+    firsts = runs.groupBy("h1", "h2").agg(F.min(F.struct("place", "covers")).alias("f"), F.max("place").alias("last")) \
+        .where(F.col("f.place") != F.col("last")).select("h1", "h2", F.col("f.place").alias("first"), F.col("f.covers").alias("first_covers"))
     later = runs.join(firsts, ["h1", "h2"]).where(F.col("place") > F.col("first"))
-    return later.groupBy("place.doc_id", "place.version").agg(
-        F.array_distinct(F.flatten(F.collect_set("covers"))).alias("removed"))
+    same = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.version") == F.col("first.version"))
+    covered, kept = (F.flatten(F.collect_set(c)) for c in (F.col("covers"), F.when(same, F.col("first_covers"))))
+    return later.groupBy("place.doc_id", "place.version").agg(F.array_except(covered, kept).alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -49,27 +49,23 @@ GROUP = ("lang", "source")
 def repeated_window_words(word_list: Column) -> Column:
     """How many words lie in a three-word window that occurs at least twice in the text."""
     hashes = F.transform(word_list, lambda x: F.xxhash64(x))
-    bits = F.length(F.bin(F.size(word_list).cast("long")))
 
-    def packed(h: Column, b: Column) -> Column:
-        # Window hash in the high bits, position in the low ones: one sort of
-        # plain longs brings equal windows together.
+    def windows(h: Column) -> Column:
+        # Sorted by hash, then position, which brings equal windows together.
         n = F.greatest(F.size(h) - 2, F.lit(0))
-        return F.sort_array(F.transform(F.slice(h, F.lit(1), n), lambda x, i: F.call_function(
-            "shiftleft", F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)), b).bitwiseOR(i.cast("long"))))
+        return F.sort_array(F.transform(F.slice(h, F.lit(1), n), lambda x, i: F.struct(
+            F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("hash"), i.alias("at"))))
 
-    def positions(s: Column, b: Column) -> Column:
-        def key(x):
-            return F.call_function("shiftright", x, b)
-        twice = F.filter(s, lambda x, i: F.coalesce(key(x) == key(F.get(s, i - 1)), F.lit(False))
-                         | F.coalesce(key(x) == key(F.get(s, i + 1)), F.lit(False)))
-        return F.sort_array(F.transform(twice, lambda x: x - F.call_function("shiftleft", key(x), b)))
+    def positions(s: Column) -> Column:
+        twice = F.filter(s, lambda x, i: F.coalesce(x["hash"] == F.get(s, i - 1)["hash"], F.lit(False))
+                         | F.coalesce(x["hash"] == F.get(s, i + 1)["hash"], F.lit(False)))
+        return F.sort_array(F.transform(twice, lambda x: x["at"]))
 
     def covered(p: Column) -> Column:
         steps = F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3)))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    return bind(bits, lambda b: bind(hashes, lambda h: bind(packed(h, b), lambda s: bind(positions(s, b), covered))))
+    return bind(hashes, lambda h: bind(windows(h), lambda s: bind(positions(s), covered)))
 
 
 def text_statistics(text: Column) -> Column:
