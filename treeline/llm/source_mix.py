@@ -7,17 +7,18 @@ match its target share of the corpus. Rates stay as near to one as the targets
 allow: with everything in shares of the corpus, they minimise
 
     sum_k (tokens of domain k - target k)^2 / (2 * tokens of domain k now)
-    + stay / 2 * sum_i tokens_i * (rate_i - 1)^2
+    + STAY / 2 * sum_i tokens_i * (rate_i - 1)^2
 
-by projected gradient steps, with a weight ``stay`` that falls from step to step
-and so leaves the targets free in the end. Steps end when every domain is within
-``TOLERANCE`` of its target, or when they change nothing any more because no
-non-negative rates meet the targets; a warning then names what was reached.
+by projected gradient steps. A step moves a document's rate by its chances times
+what each domain is off its target. So all steps together are one pull for each
+domain, and a rate is one minus the chances times the pulls, projected to zero if
+negative. Steps therefore run on the token totals of documents with nearly equal
+chances, at most about ``MOST_CELLS`` of them however large the corpus is, until
+the pulls settle. If a target is still missed by more than ``TOLERANCE``, because
+no mix of these documents meets it, a warning names the shares reached.
 
-A step needs only how far each domain is from its target, and a document's rate
-follows from those few numbers and its own chances. So steps run on token totals
-of documents with nearly equal chances. Every text is scored once; token counts
-and chances are stored, and rates are computed from them.
+Every text is scored once; token counts and chances are stored, and rates are
+computed from them.
 
 Defined results: a text that is null or has no words has no tokens and does not
 influence the others; labels that are null or name no document are ignored;
@@ -29,6 +30,7 @@ like a result column is replaced.
 from __future__ import annotations
 
 import logging
+from math import comb
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +41,13 @@ from treeline.llm.wordexpr import bind, words
 from treeline.session import checkpoint_root, scratch_path
 
 STEP_SIZE = 0.9
-MOST_STEPS = 200
-TOLERANCE = 0.01
-# Documents whose chances agree when multiplied by this and rounded share their token total.
-GRAIN = 50
-STAY, STAY_FALLS = 0.02, 0.85
+STAY = 1e-5
+MOST_STEPS = 20_000
+TOLERANCE = 0.02
+# Documents whose chances agree when multiplied by a number and rounded share their
+# token total. The number is this one, or less if there are very many domains.
+FINEST_GRAIN = 50
+MOST_CELLS = 100_000
 # Domains of the ``labels`` table and the share of tokens that each should have.
 TARGETS = {"plain": 0.97, "junk": 0.01, "toxic": 0.02}
 
@@ -70,15 +74,20 @@ def fit_domains(labels: np.ndarray, columns: np.ndarray, bounds: np.ndarray, dom
     return weights, table[-1]
 
 
-def _rate(chances: Column, steps: list[tuple[float, list[float]]]) -> Column:
-    """A document's rate after the given steps: the weight of staying, and how far each domain was over its target."""
-    history = F.array(*[F.struct(F.lit(stay).alias("stay"), F.array(*[F.lit(v) for v in excess]).alias("excess")) for stay, excess in steps]) \
-        if steps else F.array().cast("array<struct<stay:double, excess:array<double>>>")
-
-    def step(rate: Column, done: Column) -> Column:
-        push = F.aggregate(F.zip_with(chances, done["excess"], lambda c, e: c * e), F.lit(0.0), lambda a, x: a + x)
-        return F.greatest(F.lit(0.0), rate - STEP_SIZE * (push + done["stay"] * (rate - 1)))
-    return F.aggregate(history, F.lit(1.0), step)
+def find_pulls(tokens: np.ndarray, chances: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """The pull of each domain for groups of documents with a token total and chances, one row each."""
+    tokens = tokens / max(tokens.sum(), 1)
+    start = np.maximum(tokens @ chances, 1e-6)
+    pulls, now = np.zeros(len(goal)), tokens @ chances
+    for _ in range(MOST_STEPS):
+        change = STEP_SIZE * ((now - goal) / start - STAY * pulls)
+        pulls += change
+        now = (tokens * np.maximum(1 - chances @ pulls, 0)) @ chances
+        if np.abs(change).max() < 1e-8:
+            break
+    if (np.abs(now - goal) > TOLERANCE * goal).any():
+        logging.getLogger(__name__).warning("targets %s not met; shares reached: %s", goal.round(5).tolist(), now.round(5).tolist())
+    return pulls
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], keep: list[str] | None = None) -> DataFrame:
@@ -104,30 +113,13 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     scored.select("row", "n_tokens", chances.alias("chances")).write.parquet(path)
     members = docs.sparkSession.read.parquet(path)
 
-    cells = members.groupBy(F.transform("chances", lambda c: F.round(c * GRAIN)).alias("cell")).agg(
-        F.sum("n_tokens").cast("double").alias("tokens"),
-        F.array(*[F.sum(F.get("chances", F.lit(k)) * F.col("n_tokens")) for k in range(len(names))]).alias("by_domain")) \
-        .where(F.col("tokens") > 0).select("tokens", F.transform("by_domain", lambda t: t / F.col("tokens")).alias("chances")) \
-        .checkpoint()
-
-    def shares(steps: list[tuple[float, list[float]]]) -> np.ndarray:
-        used = F.col("tokens") * _rate(F.col("chances"), steps)
-        row = cells.agg(F.sum("tokens"), *[F.sum(used * F.get("chances", F.lit(k))) for k in range(len(names))]).first()
-        return np.array([x or 0.0 for x in row[1:]]) / (row[0] or 1.0)
-
-    steps: list[tuple[float, list[float]]] = []
-    now = shares(steps)
-    start = np.maximum(now, 1e-6)
-    for n in range(MOST_STEPS):
-        if (np.abs(now - goal) <= TOLERANCE * goal).all():
-            break
-        steps.append((STAY * STAY_FALLS ** n, ((now - goal) / start).tolist()))
-        before, now = now, shares(steps)
-        if (np.abs(now - before) <= 1e-4 * TOLERANCE * goal).all():
-            break
-    if (np.abs(now - goal) > TOLERANCE * goal).any():
-        logging.getLogger(__name__).warning("targets not met; shares reached: %s", dict(zip(names, now.round(5).tolist())))
-    return members.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "chances", _rate(F.col("chances"), steps).alias("rate"))
+    grain = next((g for g in range(FINEST_GRAIN, 1, -1) if comb(g + len(names) - 1, g) <= MOST_CELLS), 1)
+    totals = members.groupBy(F.transform("chances", lambda c: F.round(c * grain)).alias("cell")).agg(
+        F.sum("n_tokens").alias("tokens"), *[F.sum(F.get("chances", F.lit(k)) * F.col("n_tokens")).alias(f"of_{k}") for k in range(len(names))]) \
+        .where(F.col("tokens") > 0).drop("cell").toPandas().to_numpy(np.float64).reshape(-1, len(names) + 1)
+    pulls = find_pulls(totals[:, 0], totals[:, 1:] / totals[:, :1], goal)
+    moved = F.aggregate(F.zip_with("chances", F.array(*[F.lit(float(p)) for p in pulls]), lambda c, p: c * p), F.lit(0.0), lambda a, x: a + x)
+    return members.select(*[F.col("row")[c].alias(c) for c in kept], "n_tokens", "chances", F.greatest(1 - moved, F.lit(0.0)).alias("rate"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
