@@ -58,13 +58,14 @@ def publish_releases(spark: SparkSession, fires: DataFrame, boxes: DataFrame, st
     if last is not None:
         new = new.where(F.col("released") > F.lit(last))
     run = f"r{uuid.uuid4().hex}"
-    new.write.partitionBy("released").parquet(f"{store}/rows/run={run}")
+    # Rebalancing gives each month few files, and a month with very many rows several tasks.
+    new.hint("rebalance", "released").write.partitionBy("released").parquet(f"{store}/rows/run={run}")
     rows = spark.read.schema(ROW_SCHEMA).parquet(f"{store}/rows/run={run}")
     hits = points_in_boxes(rows.select("year", "index", "longitude", "latitude", "released"), boxes.select("year", "xmin", "ymin", "xmax", "ymax"),
                            point_cols=("longitude", "latitude"))
     known = _stored(spark, store, "ids", ID_SCHEMA, None).select("year", "index")
     hits.groupBy("year", "index").agg(F.min("released").alias("released")).join(known, ["year", "index"], "left_anti") \
-        .write.partitionBy("released").parquet(f"{store}/ids/run={run}")
+        .hint("rebalance", "released").write.partitionBy("released").parquet(f"{store}/ids/run={run}")
     rows.select("released").distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{store}/published")
 
 
