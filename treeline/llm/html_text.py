@@ -46,17 +46,18 @@ _SIDE_TAGS = set("nav footer aside form dialog menu".split())
 _ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
          "dd": {"dt", "dd"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "td", "th", "blockquote"}
-# Class names and ids: one of these words, alone or with words that name a part of a page around it.
-_PARTS = r"(?:area|bar|body|bottom|box|block|buttons?|cards?|container|content|footer|form|header|icons?|inner|items?|left|links?|lists?|"\
-    r"main|outer|page|panel|right|section|site|slot|text|thread|title|top|unit|wrap|wrapper|\d+)"
-_COMMENT_WORDS = r"comments?|commentlist|disqus|replies"
-_SIDE_WORDS = r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|dropdown|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|notification|"\
-    r"pager|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|subscription|toolbar|widget"
-_COMMENTS, _SIDE = (re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:\w+[_-]+)*?(?:{words})(?:[_-]+(?:{words}|{_PARTS}))*(?:$|\s)", re.I)
-                    for words in (_COMMENT_WORDS, f"{_COMMENT_WORDS}|{_SIDE_WORDS}"))
+# Class names and ids of side content end in one of these words, or in one and words that name a part of a page.
+_COMMENT = re.compile(r"comments?|commentlist|disqus|replies", re.I)
+_SIDE = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|dropdown|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|notification|"
+    r"pager|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|subscription|toolbar|"
+    r"widget", re.I)
+_PARTS = set("""area bar body bottom box block button buttons card cards container content form header icon icons inner item items left link
+links list lists main outer page panel right section site slot text thread title top unit wrap wrapper""".split())
+_STATES = {"has", "no", "with", "without"}
 _SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-# How likely it is that an element belongs to the article: it does, it may if the article is in it, it never does.
-KEPT, SIDE, DROPPED = range(3)
+# Whether an element belongs to the article: it does; if it holds the article or most of the page; only if it holds the article; never.
+KEPT, SIDE, COMMENTS, DROPPED = range(4)
 # A block's points reach so many elements above it.
 LEVELS = 8
 
@@ -73,6 +74,17 @@ class _Element:
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
+def _named(names: str, words: re.Pattern) -> bool:
+    """Does one of the names, such as ``site-menu-left``, say that an element is what ``words`` stand for?"""
+    for name in names.split():
+        parts = [p for p in re.split(r"[_-]+", name) if p]
+        while parts and not words.fullmatch(parts[-1]) and (parts[-1].lower() in _PARTS or parts[-1].isdigit()):
+            parts.pop()
+        if parts and parts[0].lower() not in _STATES and words.fullmatch(parts[-1]):
+            return True
+    return False
+
+
 def _kind(tag: str, attributes: str, inside_article: bool) -> int:
     if tag in _NEVER_TEXT:
         return DROPPED
@@ -84,10 +96,9 @@ def _kind(tag: str, attributes: str, inside_article: bool) -> int:
         if name == "hidden" and value.lower() != "until-found" or name == "aria-hidden" and value.lower() == "true" \
                 or name == "style" and "display:none" in value.replace(" ", "").lower():
             return DROPPED
-        if name in ("class", "id") and _COMMENTS.search(value):
-            # An article can be open for comments; a comment can be marked up as an article.
-            kind = max(kind, SIDE) if tag != "article" or re.search(r"(?:^|[\s_-])comment(?:$|[\s_-])", value, re.I) else kind
-        elif tag != "article" and (name in ("class", "id") and _SIDE.search(value) or name == "role" and value.lower() in _SIDE_ROLES):
+        if name in ("class", "id") and _named(value, _COMMENT):
+            kind = max(kind, COMMENTS)
+        elif tag != "article" and (name in ("class", "id") and _named(value, _SIDE) or name == "role" and value.lower() in _SIDE_ROLES):
             kind = max(kind, SIDE)
     return kind
 
@@ -168,7 +179,7 @@ def _skip_sides(elements: list[_Element], blocks: list) -> None:
                 holds_article.add(e.parent)
     for e in elements[1:]:
         most = not any_article and 2 * e.length > elements[0].length
-        e.skipped = e.parent.skipped or e.kind == DROPPED or e.kind == SIDE and e not in holds_article and not most
+        e.skipped = e.parent.skipped or e.kind == DROPPED or e.kind != KEPT and e not in holds_article and not (most and e.kind == SIDE)
     for e in elements:
         e.length = 0
 
