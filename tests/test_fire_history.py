@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from treeline.plans.fire_history import SPHERE_RADIUS_KM, near_places
+from treeline.plans.fire_history import SPHERE_RADIUS_KM, near_places, with_cubes
 
 
 def km(a, b):
@@ -21,3 +21,11 @@ def test_near_places_at_the_pole_and_the_date_line(spark):
     want = {(*a, *b) for a in places for b in places if km(a, b) <= 1}
     assert got == want and len(want) > 2 * len(places)
     assert any(a * c < 0 and abs(a) > 179 for a, _, c, _ in want)
+
+
+def test_most_places_have_one_cube_within_reach(spark):
+    """Copies for other cubes are what the search stores, so their number must stay small."""
+    rng = random.Random(4)
+    places = spark.createDataFrame([(rng.uniform(-180, 180), rng.uniform(-80, 80)) for _ in range(3000)], "longitude double, latitude double")
+    assert with_cubes(places).count() == 3000
+    assert with_cubes(places, around=True).count() < 2.2 * 3000

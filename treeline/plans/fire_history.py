@@ -14,27 +14,45 @@ from treeline.streaming.jobs import _acquired_sql
 
 SPHERE_RADIUS_KM = 6371.007181
 REACH_KM = 1.0
+# Width of the cubes that near places share, in reaches.
+CUBE_REACHES = 8
 YEAR_MINUTES = 365 * 24 * 60
 
 
-def near_places(places: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """Every pair of places at most ``reach_km`` apart along the great circle, each with itself too.
+def with_cubes(points: DataFrame, reach_km: float = REACH_KM, around: bool = False) -> DataFrame:
+    """Each point in space, ``x``, ``y`` and ``z`` in km, with the ``cube`` that holds it; with ``around``, once for every cube within reach.
 
-    Places, ``longitude`` and ``latitude`` in degrees, are points in space on a
-    sphere. Cubes as wide as the reach then hold near places in neighbouring
-    cubes anywhere on earth, at the poles and the date line as well.
+    Cubes are several times as wide as the reach, so most points have only one cube within reach.
     """
     lon, lat = F.radians("longitude"), F.radians("latitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    straight = 2 * SPHERE_RADIUS_KM * math.sin(reach_km / (2 * SPHERE_RADIUS_KM))
-    points = places.select("longitude", "latitude", *[(SPHERE_RADIUS_KM * v).alias(k) for k, v in axes.items()])
-    here = points.select("*", *[F.floor(F.col(k) / reach_km).alias(f"cube_{k}") for k in axes])
-    around = here.withColumnsRenamed({c: f"near_{c}" for c in ("longitude", "latitude", *axes)})
+    placed = points.select("*", *[(SPHERE_RADIUS_KM * v).alias(k) for k, v in axes.items()])
+    # A little more than the reach, so that rounding loses no point.
+    margin, width = 1.001 * reach_km if around else 0.0, CUBE_REACHES * reach_km
     for k in axes:
-        around = around.withColumn(f"cube_{k}", F.explode(F.sequence(F.col(f"cube_{k}") - 1, F.col(f"cube_{k}") + 1)))
-    apart = sum((F.col(k) - F.col(f"near_{k}")) ** 2 for k in axes)
-    return here.join(around, [f"cube_{k}" for k in axes]).where(apart <= straight ** 2) \
-        .select("longitude", "latitude", "near_longitude", "near_latitude")
+        placed = placed.withColumn(f"_{k}", F.explode(F.sequence(F.floor((F.col(k) - margin) / width), F.floor((F.col(k) + margin) / width)))) \
+            if around else placed.withColumn(f"_{k}", F.floor(F.col(k) / width))
+    cube = (F.col("_x") * F.lit(1 << 20) + F.col("_y")) * F.lit(1 << 20) + F.col("_z")
+    return placed.withColumn("cube", cube).drop(*[f"_{k}" for k in axes])
+
+
+def _within_reach(places: DataFrame, others: DataFrame, reach_km: float) -> DataFrame:
+    """Every place with each of the ``others`` at most ``reach_km`` away, in the place's ``cube``; names of the others' coordinates begin with ``near_``."""
+    around = with_cubes(others, reach_km, around=True).withColumnsRenamed({c: f"near_{c}" for c in ("longitude", "latitude", "x", "y", "z")})
+    straight = 2 * SPHERE_RADIUS_KM * math.sin(reach_km / (2 * SPHERE_RADIUS_KM))
+    apart = sum((F.col(k) - F.col(f"near_{k}")) ** 2 for k in ("x", "y", "z"))
+    return with_cubes(places, reach_km).join(around, "cube").where(apart <= straight ** 2)
+
+
+def near_places(places: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
+    """Every pair of places at most ``reach_km`` apart along the great circle, each with itself too.
+
+    Places, ``longitude`` and ``latitude`` in degrees, are points in space on a
+    sphere. Cubes then hold near places together anywhere on earth, at the poles
+    and the date line as well.
+    """
+    places = places.select("longitude", "latitude")
+    return _within_reach(places, places, reach_km).select("longitude", "latitude", "near_longitude", "near_latitude")
 
 
 def earlier_fires_nearby(fires: DataFrame) -> DataFrame:
@@ -42,19 +60,19 @@ def earlier_fires_nearby(fires: DataFrame) -> DataFrame:
 
     Rows are never paired with rows. Fires of one place and minute are counted
     first, and each place then gets one timeline of all that burned around it, on
-    which both answers are running values.
+    which both answers are running values. The timelines are made and read in the
+    places' own cubes, and only the minutes at which a place itself burned leave them.
     """
     timed = fires.select(*FIRE_NAMES).distinct().withColumn("acquired_at", acquired_at()) \
         .where(usable_point(F.col("longitude"), F.col("latitude")) & F.col("acquired_at").isNotNull()) \
         .select("year", "index", "longitude", "latitude", "acquired_at", F.floor(F.unix_seconds("acquired_at") / 60).alias("minute"))
     place = ["longitude", "latitude"]
     burnt = timed.groupBy(*place, "minute").agg(F.count(F.lit(1)).alias("fires"))
-    near = near_places(timed.select(*place).distinct())
-    around = burnt.withColumnsRenamed({c: f"near_{c}" for c in place})
-    timeline = near.join(around, [f"near_{c}" for c in place]).groupBy(*place, "minute").agg(F.sum("fires").alias("fires"))
-    order = Window.partitionBy(*place).orderBy("minute")
-    history = timeline.select(*place, "minute", F.sum("fires").over(order.rangeBetween(-YEAR_MINUTES, -1)).alias("before"),
-                              F.max("minute").over(order.rangeBetween(Window.unboundedPreceding, -1)).alias("last"))
+    own = (F.col("longitude") == F.col("near_longitude")) & (F.col("latitude") == F.col("near_latitude"))
+    timeline = _within_reach(timed.select(*place).distinct(), burnt, REACH_KM).select("cube", *place, "minute", "fires", own.alias("own"))
+    order = Window.partitionBy("cube", *place).orderBy("minute")
+    history = timeline.select(*place, "minute", "own", F.sum("fires").over(order.rangeBetween(-YEAR_MINUTES, -1)).alias("before"),
+                              F.max("minute").over(order.rangeBetween(Window.unboundedPreceding, -1)).alias("last")).where("own").drop("own")
     return timed.join(history, [*place, "minute"]).select(
         "year", "index", "acquired_at", F.coalesce("before", F.lit(0).cast("long")).alias("fires_365d"),
         ((F.col("minute") - F.col("last")) / 60).alias("hours_since_last"))
