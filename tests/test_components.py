@@ -194,3 +194,10 @@ def test_forest_patches_match_brute_force(spark):
         groups.setdefault(uf.find(a), []).append(a)
     expected = sorted((min(g)[0], min(g)[1], len(g), sum(c - s for _, s, c in g)) for g in groups.values())
     assert got == expected
+
+
+def test_most_cells_look_for_others_in_one_block(spark):
+    """Copies for other blocks are what the search stores, so their number must stay small."""
+    cells = spark.range(64).selectExpr("id - 32 AS i").crossJoin(spark.range(64).selectExpr("id - 32 AS j"))
+    assert clusters.in_blocks(cells, "i", "j").count() == 64 * 64
+    assert clusters.in_blocks(cells, "i", "j", reach=3).count() < 1.7 * 64 * 64
