@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from treeline import jobs
 from treeline.operators.granules import stray_files
-from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, LOG_SCHEMA, SCANLINE_SCHEMA
-from treeline.sources.versions import read_version, upsert
+from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, LOG_SCHEMA, SCANLINE_SCHEMA
+from treeline.sources.versions import published_versions, read_version, upsert
+from treeline.streaming import episodes
 from treeline.streaming import jobs as streams
 
 
@@ -108,3 +109,21 @@ def test_a_granule_is_done_after_its_last_scanline(spark, tmp_path):
             step(batch, i)
             assert [r.granule_id for r in streams.completed_granules(spark, done).orderBy("granule_id").collect()] == complete
     assert streams.read_batches(spark, out, BOX_SCHEMA).count() == 8
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """Twelve fires, each in a file of its own."""
+    base = tmp_path_factory.mktemp("many")
+    rows = [[{"year": 2016, "index": i, "longitude": i / 4, "latitude": 0.5, "acq_date": "2016-01-05", "acq_time": "45", "country": "CV"}.get(n)
+             for n in FIRE_SCHEMA.names] for i in range(12)]
+    spark.createDataFrame(rows, FIRE_SCHEMA).withColumn("loaded_at", F.to_timestamp(F.lit("2016-01-06"))).repartitionByRange(12, "index") \
+        .write.parquet(f"{base}/fire_detections.parquet")
+    assert len(spark.read.parquet(f"{base}/fire_detections.parquet").inputFiles()) == 12
+    return str(base)
+
+
+def test_episodes_are_stored_anew_a_few_times_however_many_files_arrive(spark, many_files, tmp_path):
+    out = str(tmp_path / "out")
+    assert episodes.stream_fire_episodes(spark, many_files, out, str(tmp_path / "checkpoint")).count() == 12
+    assert 1 < len(published_versions(spark, out)) <= streams.MOST_BATCHES

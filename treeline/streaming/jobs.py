@@ -10,6 +10,8 @@ instead of adding to it. Folders must be on storage shared by the cluster.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,10 @@ from treeline.functions.timefmt import acquired_at, micros_between
 from treeline.operators.raster import TREE_COVER_BAND
 from treeline.operators.spatial import POINT_CELL_DEG, cell_of, covered_by, explode_extent, usable_point
 from treeline.plans.boxes import build_forest_boxes
-from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, LOG_SCHEMA, TABLE_SCHEMAS
+from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, LOG_SCHEMA, TABLE_SCHEMAS, read_if_present
 from treeline.sources.versions import read_version, upsert
 
+MOST_BATCHES = 4
 LATE_DAYS = 30
 LATE_SCHEMA = T.StructType([*FIRE_SCHEMA.fields, T.StructField("delay_days", T.DoubleType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("code", T.StringType()),
@@ -29,11 +32,18 @@ COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField(
 _DAY_MICROS = 86_400_000_000
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the table ``<base_dir>/<name>.parquet``, one file or a folder of files, with its declared schema."""
+def read_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream the table ``<base_dir>/<name>.parquet``, one file or a folder of files, with its declared schema.
+
+    The table is taken in at most ``MOST_BATCHES`` batches however many files it
+    has. Each batch has work of its own, such as reading what is stored so far, so
+    with a batch for every file the work would grow with the square of the table.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    files = len(read_if_present(spark, path, TABLE_SCHEMAS[name]).inputFiles())
     # A streamed path may be a single file only if it is a pattern; this one matches nothing but the name itself.
-    return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))
+    return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max(1, math.ceil(files / MOST_BATCHES)))
+            .parquet(f"{path[:-1]}[t]"))
 
 
 def _run(writer, checkpoint: str) -> None:
