@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from treeline.operators.components import connected_components
 from treeline.plans import clusters
 from treeline.sources.tables import BOX_SCHEMA, FIRE_SCHEMA
 
@@ -201,3 +202,11 @@ def test_most_cells_look_for_others_in_one_block(spark):
     cells = spark.range(64).selectExpr("id - 32 AS i").crossJoin(spark.range(64).selectExpr("id - 32 AS j"))
     assert clusters.in_blocks(cells, "i", "j").count() == 64 * 64
     assert clusters.in_blocks(cells, "i", "j", reach=3).count() < 1.7 * 64 * 64
+
+
+def test_groups_of_close_ids_need_one_round(spark):
+    """Long chains with the same node ids under two keys."""
+    chain = [(k, i, i + 1) for k in ("a", "b") for i in range(300) if i != 100]
+    edges = spark.createDataFrame(random.Random(5).sample(chain, len(chain)), "k string, src long, dst long")
+    got = {tuple(r) for r in connected_components(edges, ["k"], max_rounds=1).collect()}
+    assert got == {(k, i, 0 if i <= 100 else 101) for k in ("a", "b") for i in range(301)}

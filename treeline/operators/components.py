@@ -7,13 +7,22 @@ the logarithm of the component size, and the result labels every node with
 the smallest node id of its component. No component is ever gathered into
 one task or to the driver; only a two-number signature per round is, to
 detect convergence. Lineage is cut by a reliable checkpoint each round.
+
+Any few edges can be replaced by stars from their components' smallest nodes
+without a change in what is connected. This is done first, with edges of close
+node ids together, so groups of close ids need no further rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeline.operators.shipping import ship_module
 from treeline.session import checkpoint_root
 
 MAX_ROUNDS = 100
@@ -42,6 +51,39 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def smallest_reachable(u: np.ndarray, v: np.ndarray, n: int) -> np.ndarray:
+    """For each of the nodes 0 to n - 1 the smallest one that the edges ``u``-``v`` connect it with."""
+    low = np.arange(n)
+    while True:
+        a, b = low[u], low[v]
+        if (a == b).all():
+            return low
+        # The roots at both ends of an edge are joined, then every node is led to its root.
+        np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+        while (low[low] != low).any():
+            low = low[low]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of each batch as stars; the columns before ``src`` and ``dst`` are keys."""
+    for batch in batches:
+        rows = batch.num_rows
+        if not rows:
+            continue
+        group = np.zeros(rows, np.int64)
+        for column in batch.columns[:-2]:
+            codes = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            group = np.unique(group * rows + codes, return_inverse=True)[1]
+        ends = np.concatenate([batch.column(k).to_numpy() for k in ("src", "dst")])
+        values, place = np.unique(ends, return_inverse=True)
+        # Nodes are numbered by group, then by id.
+        nodes, first, node = np.unique(np.tile(group, 2) * len(values) + place, return_index=True, return_inverse=True)
+        low = smallest_reachable(node[:rows], node[rows:], len(nodes))
+        moved = np.flatnonzero(low != np.arange(len(nodes)))
+        keys = batch.select(batch.schema.names[:-2]).take(pa.array(first[moved] % rows))
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(ends[first[moved]]), pa.array(ends[first[low[moved]]])], names=batch.schema.names)
+
+
 def _signature(edges: DataFrame, keys: list[str]):
     row = edges.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64(*keys, "src", "dst") % F.lit(1_000_000_007)).alias("h")).first()
@@ -57,7 +99,10 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = MA
     (their component is themselves).
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(*keys, "src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    ship_module(__name__)
+    e = edges.select(*keys, F.col("src").cast("long"), F.col("dst").cast("long")).where(F.col("src") != F.col("dst")).checkpoint()
+    # Ranges part even a very large group, unlike a partition for each.
+    e = e.repartitionByRange(*keys, "src").sortWithinPartitions(*keys, "src").mapInArrow(_stars, e.schema).distinct().checkpoint()
     previous = _signature(e, keys)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e, keys), keys).checkpoint()
