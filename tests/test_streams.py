@@ -127,3 +127,17 @@ def test_episodes_are_stored_anew_a_few_times_however_many_files_arrive(spark, m
     out = str(tmp_path / "out")
     assert episodes.stream_fire_episodes(spark, many_files, out, str(tmp_path / "checkpoint")).count() == 12
     assert 1 < len(published_versions(spark, out)) <= streams.MOST_BATCHES
+
+
+def test_fire_flags_read_the_boxes_once_for_all_batches(spark, many_files, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    box = (2016, 1, 0, 0, 4, 0.9, 0.4, 1.6, 0.6, 50.0)
+    boxes = spark.createDataFrame(spark.sparkContext.parallelize([box], 1).map(counted), BOX_SCHEMA)
+    flagged = streams.stream_fire_flags(spark, many_files, boxes, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted(r["index"] for r in flagged.where("in_forest").collect()) == [4, 5, 6]
+    assert flagged.count() == 12 and read.value == 1

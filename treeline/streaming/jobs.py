@@ -21,6 +21,7 @@ from treeline.functions.timefmt import acquired_at, micros_between
 from treeline.operators.raster import TREE_COVER_BAND
 from treeline.operators.spatial import POINT_CELL_DEG, cell_of, covered_by, explode_extent, usable_point
 from treeline.plans.boxes import build_forest_boxes
+from treeline.session import checkpoint_root
 from treeline.sources.tables import BOX_SCHEMA, FIRE_NAMES, FIRE_SCHEMA, LOG_SCHEMA, TABLE_SCHEMAS, read_if_present
 from treeline.sources.versions import read_version, upsert
 
@@ -70,11 +71,13 @@ def flag_by_own_point(fires: DataFrame, boxes: DataFrame, cell_deg: float = POIN
     Stateless, so it works on a stream. The distinct boxes that touch a grid cell
     are put together in one row, so a fire meets one row at most: one join, no
     repeats however many boxes cover it, and later rows never change emitted ones.
+    These rows are stored once, not made again for every batch.
     """
+    checkpoint_root(fires.sparkSession)
     lon, lat = F.col("longitude"), F.col("latitude")
     ok = usable_point(lon, lat)
     cells = explode_extent(boxes.select("year", "xmin", "ymin", "xmax", "ymax"), cell_deg) \
-        .groupBy(F.col("year").alias("_by"), "cell_x", "cell_y").agg(F.collect_set(F.struct("xmin", "ymin", "xmax", "ymax")).alias("_boxes"))
+        .groupBy(F.col("year").alias("_by"), "cell_x", "cell_y").agg(F.collect_set(F.struct("xmin", "ymin", "xmax", "ymax")).alias("_boxes")).checkpoint()
     here = ((F.col("year") == F.col("_by")) & (F.when(ok, cell_of(lon, cell_deg)) == F.col("cell_x"))
             & (F.when(ok, cell_of(lat, cell_deg)) == F.col("cell_y")))
     inside = F.exists("_boxes", lambda b: covered_by(lon, lat, b["xmin"], b["ymin"], b["xmax"], b["ymax"]))
