@@ -141,3 +141,12 @@ def test_fire_flags_read_the_boxes_once_for_all_batches(spark, many_files, tmp_p
     flagged = streams.stream_fire_flags(spark, many_files, boxes, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted(r["index"] for r in flagged.where("in_forest").collect()) == [4, 5, 6]
     assert flagged.count() == 12 and read.value == 1
+
+
+def test_boxes_of_many_files_are_stored_in_a_few_batches(spark, tmp_path):
+    lines = [(2016, g, "Percent_Tree_Cover", 0, (0.0, 1.0, 0.1, -0.1, 2, 1), [50.0, 0.0]) for g in range(12)]
+    spark.createDataFrame(lines, SCANLINE_SCHEMA).repartitionByRange(12, "granule_id").write.parquet(str(tmp_path / "tile_rows.parquet"))
+    out, done = str(tmp_path / "out"), str(tmp_path / "done")
+    assert streams.stream_box_ingest(spark, str(tmp_path), out, done, str(tmp_path / "checkpoint")).count() == 12
+    assert streams.completed_granules(spark, done).count() == 12
+    assert len(list((tmp_path / "out").glob("batch=[0-9]*"))) <= streams.MOST_BATCHES
