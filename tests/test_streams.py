@@ -150,3 +150,11 @@ def test_boxes_of_many_files_are_stored_in_a_few_batches(spark, tmp_path):
     assert streams.stream_box_ingest(spark, str(tmp_path), out, done, str(tmp_path / "checkpoint")).count() == 12
     assert streams.completed_granules(spark, done).count() == 12
     assert len(list((tmp_path / "out").glob("batch=[0-9]*"))) <= streams.MOST_BATCHES
+
+
+def test_status_of_many_files_is_published_a_few_times(spark, tmp_path):
+    log = [(2016, g, "boxes", "done", 1, None, "h", None) for g in range(12)]
+    spark.createDataFrame(log, LOG_SCHEMA).repartitionByRange(12, "granule_id").write.parquet(str(tmp_path / "granule_log.parquet"))
+    out = str(tmp_path / "out")
+    assert streams.stream_granule_status(spark, str(tmp_path), out, str(tmp_path / "checkpoint")).count() == 12
+    assert len(published_versions(spark, out)) <= streams.MOST_BATCHES
