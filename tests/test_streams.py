@@ -158,3 +158,8 @@ def test_status_of_many_files_is_published_a_few_times(spark, tmp_path):
     out = str(tmp_path / "out")
     assert streams.stream_granule_status(spark, str(tmp_path), out, str(tmp_path / "checkpoint")).count() == 12
     assert len(published_versions(spark, out)) <= streams.MOST_BATCHES
+
+
+def test_distinct_fires_of_many_files_take_a_few_batches(spark, many_files, tmp_path):
+    assert streams.stream_dedupe_fires(spark, many_files, str(tmp_path / "out"), str(tmp_path / "checkpoint")).count() == 12
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) <= streams.MOST_BATCHES
