@@ -163,3 +163,10 @@ def test_status_of_many_files_is_published_a_few_times(spark, tmp_path):
 def test_distinct_fires_of_many_files_take_a_few_batches(spark, many_files, tmp_path):
     assert streams.stream_dedupe_fires(spark, many_files, str(tmp_path / "out"), str(tmp_path / "checkpoint")).count() == 12
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) <= streams.MOST_BATCHES
+
+
+def test_daily_counts_of_many_files_take_a_few_batches(spark, many_files, tmp_path):
+    counts, late = str(tmp_path / "counts"), str(tmp_path / "late")
+    streams.run_daily_fire_counts(spark, many_files, counts, late, str(tmp_path / "checkpoint"))
+    assert [r.fires for r in streams.daily_fire_counts(spark, counts).collect()] == [12]
+    assert len(list((tmp_path / "counts").glob("batch=[0-9]*"))) <= streams.MOST_BATCHES
