@@ -170,3 +170,10 @@ def test_daily_counts_of_many_files_take_a_few_batches(spark, many_files, tmp_pa
     streams.run_daily_fire_counts(spark, many_files, counts, late, str(tmp_path / "checkpoint"))
     assert [r.fires for r in streams.daily_fire_counts(spark, counts).collect()] == [12]
     assert len(list((tmp_path / "counts").glob("batch=[0-9]*"))) <= streams.MOST_BATCHES
+
+
+def test_late_fires_of_many_files_take_a_few_batches(spark, many_files, tmp_path):
+    counts, late = str(tmp_path / "counts"), str(tmp_path / "late")
+    streams.run_daily_fire_counts(spark, many_files, counts, late, str(tmp_path / "checkpoint"), late_days=0)
+    assert streams.late_fires(spark, late).count() == 12
+    assert len(list((tmp_path / "late").glob("batch=[0-9]*"))) <= streams.MOST_BATCHES
