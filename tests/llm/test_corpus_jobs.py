@@ -140,6 +140,19 @@ def test_passages_made_of_lines_that_older_documents_have(spark):
     assert {(r.doc_id, r.first_doc_id) for r in got} == {(3000 + i, 2000 + i) for i in range(100)}
 
 
+def test_a_repeated_passage_is_found_although_older_documents_have_each_half_of_it(spark):
+    """Every two windows in a row of the passage are in an older document, which shares too little of it."""
+    rows = []
+    for i in range(40):
+        words = prose(110_000 + i, 50).split()
+        parts = [words[:30], words[10:40], words[20:], words, words]
+        for k, shared in enumerate(parts):
+            after = prose(130_000 + 1000 * k + i, 60) if i % 2 else ""
+            rows.append((1000 * k + i, " ".join([prose(120_000 + 1000 * k + i, 60), *shared, after])))
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got} >= {(4000 + i, 3000 + i) for i in range(40)}
+
+
 def test_compact_windows_match_their_definition():
     runs = np.random.default_rng(3).integers(0, 1 << 50, 400).astype(np.uint64)
     starts = np.array([0, 150, 160, 400])
