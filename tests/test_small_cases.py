@@ -153,3 +153,16 @@ def test_latest_status_uses_attempt_not_clock(spark):
     assert latest == {1: ("started", 2, 1), 2: ("done", 1, 0)}
     restart = granules.granule_restart_list(granules.granule_latest_status(log)).collect()
     assert [(r.granule_id, r.next_attempt) for r in restart] == [(1, 3)]
+
+
+def test_scanlines_are_not_shuffled_to_leave_out_finished_granules(spark):
+    lines = scanlines(spark, [[50] * 6, [0] * 6])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for done, left in ([(2016, 1)], 2), ([(2016, 0), (2016, 0)], 0):
+            new = box_plans.without_granules(lines, spark.createDataFrame(done, "year int, granule_id long"))
+            assert new.count() == left
+            assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
