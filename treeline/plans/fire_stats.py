@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.codes import is_valid_code, repaired_code
 from treeline.functions.geodesy import box_area_sqkm
+from treeline.operators.nearest import distance_to_boxes
 from treeline.operators.spatial import POINT_CELL_DEG, cell_of, covered_by, explode_extent, usable_point
 from treeline.plans.fires import FLAG
 
@@ -110,61 +111,10 @@ def fires_in_forest_by_granule(fires: DataFrame, boxes: DataFrame, cell_deg: flo
     return out.select("year", "granule_id", F.coalesce(F.col("fires"), F.lit(0)).cast("long").alias("fires"))
 
 
-def _box_distance(x, y):
-    dx = F.greatest(F.col("xmin") - x, F.lit(0.0), x - F.col("xmax"))
-    dy = F.greatest(F.col("ymin") - y, F.lit(0.0), y - F.col("ymax"))
-    return F.sqrt(dx * dx + dy * dy)
-
-
-def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float = 0.5,
-                            radii: tuple[float, ...] = (1 / 64, 1 / 16, 1 / 4, 1 / 2)) -> DataFrame:
-    """Planar lon/lat distance from each fire row to the nearest box of its year, if within ``max_deg``.
-
-    Search radii grow step by step. At radius r the grid has r-sized cells,
-    each point looks in its 3x3 block of cells (which holds every box within
-    r of it) and a minimum found within r is final. Points still unresolved
-    go on to the next, coarser step, so dense forest is searched at fine
-    resolution and sparse areas at coarse resolution. Boxes are reduced to
-    distinct geometries first (repeats cannot change a minimum, and partial
-    aggregation collapses copies of a repeated granule before the shuffle),
-    so the candidates of a point are bounded by the forest around it, not by
-    how often its granule was read.
-
-    Each step is one left join and one grouped minimum over the unresolved
-    points, so a point without any box nearby keeps a NULL minimum instead
-    of needing a separate anti join. The step result is checkpointed once;
-    both the resolved points and the next step's input are filters of it,
-    so no step recomputes the ones before it.
-    """
-    from treeline.session import checkpoint_root
-
-    checkpoint_root(fires.sparkSession)
-    radii = [r for r in radii if r < max_deg] + [max_deg]
-    bx = boxes.select("year", "xmin", "ymin", "xmax", "ymax").distinct().checkpoint()
-    todo = fire_point_keys(fires)
-    key = ["year", "index", "longitude", "latitude", "copies"]
-    x, y = F.col("longitude"), F.col("latitude")
-    d = F.col("distance_deg")
-    found = []
-    for i, r in enumerate(radii):
-        pts = todo.withColumn("_cx", cell_of(x, r)).withColumn("_cy", cell_of(y, r))
-        pts = pts.withColumn("cell_x", F.explode(F.sequence(F.col("_cx") - 1, F.col("_cx") + 1))) \
-                 .withColumn("cell_y", F.explode(F.sequence(F.col("_cy") - 1, F.col("_cy") + 1)))
-        cand = pts.join(explode_extent(bx, r), ["year", "cell_x", "cell_y"], "left")
-        # Without a box the bounds are NULL, and greatest() would skip them.
-        dist = F.when(F.col("xmin").isNotNull(), _box_distance(x, y))
-        best = cand.groupBy(*key).agg(F.min(dist).alias("distance_deg"))
-        if i == len(radii) - 1:
-            found.append(best.withColumn("distance_deg", F.when(d <= r, d)))
-            break
-        step = best.checkpoint()
-        found.append(step.where(d <= r))
-        todo = step.where(d.isNull() | (d > r)).drop("distance_deg")
-    allk = found[0]
-    for h in found[1:]:
-        allk = allk.unionByName(h)
-    out = allk.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return out.select("year", "index", "distance_deg")
+def nearest_forest_distance(fires: DataFrame, boxes: DataFrame, max_deg: float = 0.5) -> DataFrame:
+    """Planar lon/lat distance from each fire row to the nearest box of its year, if within ``max_deg``."""
+    points = fires.select("year", "index", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    return distance_to_boxes(points, boxes, max_deg)
 
 
 def near_forest_points(fires: DataFrame, boxes: DataFrame, cell_deg: float = POINT_CELL_DEG) -> DataFrame:
