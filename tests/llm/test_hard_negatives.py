@@ -52,6 +52,7 @@ def test_finds_what_a_search_over_all_pairs_finds(spark, monkeypatch, block_rows
     want = searched(rows)
     assert len(got) == len(set(got)) and len(want) > 100
     assert set(got) == want
+    assert found.count() == len(got)
 
 
 def test_no_vectors_or_no_anchors(spark):

@@ -177,7 +177,9 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(is_anchor.isNotNull() & F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))) \
         .select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding", is_anchor.alias("is_anchor")).distinct().checkpoint()
-    anchors = rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("a")).select("vec_id", "a.*").checkpoint()
+    # Named anew: if both sides of a cogroup have the same column, it is lost when only some of the result's columns are read.
+    anchors = rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("a")) \
+        .select(F.col("vec_id").alias("vec_id"), "a.*").checkpoint()
 
     # Enough blocks for every core, and none too large.
     n_blocks = max(-(-rows.count() // BLOCK_ROWS), 2 * spark.sparkContext.defaultParallelism)
