@@ -153,6 +153,20 @@ def test_a_repeated_passage_is_found_although_older_documents_have_each_half_of_
     assert {(r.doc_id, r.first_doc_id) for r in got} >= {(4000 + i, 3000 + i) for i in range(40)}
 
 
+def test_a_passage_that_many_older_documents_have_is_reported_once(spark):
+    """The oldest documents with its windows share too little of it, so all the others are looked up."""
+    rows = []
+    for i in range(40):
+        words = prose(140_000 + i, 50).split()
+        for k, shared in enumerate([words[:30], words[10:40], words[20:], *[words] * 6]):
+            rows.append((1000 * k + i, " ".join([prose(150_000 + 1000 * k + i, 60), *shared, prose(170_000 + 1000 * k + i, 60)])))
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in got} == {(1000 * k + i, 60, 110) for k in range(4, 9) for i in range(40)}
+    assert all(3000 <= r.first_doc_id < r.doc_id and r.first_doc_id % 1000 == r.doc_id % 1000 for r in got)
+    # Which windows the edge of a passage has depends on the words around it, so a few are linked to a second document.
+    assert len(got) < 210
+
+
 def test_compact_windows_match_their_definition():
     runs = np.random.default_rng(3).integers(0, 1 << 50, 400).astype(np.uint64)
     starts = np.array([0, 150, 160, 400])
